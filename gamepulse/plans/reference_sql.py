@@ -17,6 +17,25 @@ DEPENDS_ON: dict[str, list[str]] = {
     "game_dimension": ["current_apps", "current_metadata", "current_reviews"],
     "hourly_activity": ["hourly_readings", "game_dimension"],
     "daily_activity": ["hourly_activity"],
+    "publisher_player_kpis": ["daily_activity", "game_dimension"],
+    "developer_player_kpis": ["daily_activity", "game_dimension"],
+    "genre_daily_players": ["daily_activity", "game_dimension"],
+    "rating_vs_players": ["daily_activity", "game_dimension"],
+    "release_year_activity": ["daily_activity", "game_dimension"],
+    "growing_games": ["hourly_activity"],
+    "weekday_profile": ["hourly_activity"],
+    "game_lifetime_summary": ["hourly_activity"],
+    "game_activity_streaks": ["hourly_activity"],
+    "peak_hour_profile": ["daily_activity"],
+    "daily_player_ranks": ["daily_activity"],
+    "daily_player_share": ["daily_activity"],
+    "daily_coverage_gaps": ["daily_activity"],
+    "top_played": ["daily_activity"],
+    "cross_source_name_conflicts": ["game_dimension", "current_metadata"],
+    "metadata_match_rate": ["game_dimension"],
+    "watchlist_silent_apps": ["hourly_readings"],
+    "orphan_readings": ["hourly_readings", "current_apps"],
+    "late_reading_backfill": ["hourly_readings"],
 }
 
 
