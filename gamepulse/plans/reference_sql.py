@@ -36,6 +36,10 @@ DEPENDS_ON: dict[str, list[str]] = {
     "watchlist_silent_apps": ["hourly_readings"],
     "orphan_readings": ["hourly_readings", "current_apps"],
     "late_reading_backfill": ["hourly_readings"],
+    "quality_suite": ["hourly_readings", "current_apps", "current_metadata", "current_reviews",
+                      "game_dimension", "hourly_activity", "daily_activity"],
+    "coverage_gate": ["hourly_activity"],
+    "table_high_water_marks": ["hourly_readings", "hourly_activity", "daily_activity"],
 }
 
 
