@@ -40,6 +40,7 @@ DEPENDS_ON: dict[str, list[str]] = {
                       "game_dimension", "hourly_activity", "daily_activity"],
     "coverage_gate": ["hourly_activity"],
     "table_high_water_marks": ["hourly_readings", "hourly_activity", "daily_activity"],
+    "review_label_changes": ["review_history"],
 }
 
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import percent, timestamp_literal, trim_spaces
+from gamepulse.operators import approx
 from gamepulse.operators.refine import latest_per_key
 from gamepulse.plans.gold import DEFAULT_AS_OF
-from gamepulse.plans.silver import review_rows
+from gamepulse.plans.silver import review_rows, valid_readings
 
 
 def _with_dimension(daily: DataFrame, dimension: DataFrame, *cols: str) -> DataFrame:
@@ -283,3 +284,24 @@ def top_played(daily: DataFrame, n: int = 100) -> DataFrame:
                 .select("appid", "game_key", "peak_players").orderBy(*order).limit(n))
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "appid", "game_key", "peak_players")
+
+
+def approx_daily_percentiles(readings: DataFrame) -> DataFrame:
+    """Approximate median and 95th percentile of hourly players per app and day."""
+    p = approx.percentiles(readings, ["appid", "measured_date"], "player_count",
+                           {"p50": 0.5, "p95": 0.95})
+    return p.select("appid", "measured_date", "hours", "p50", "p95")
+
+
+def approx_distinct_coverage(raw_readings: DataFrame) -> DataFrame:
+    """Per day: estimated distinct apps and app-hours with valid readings, exact reading count."""
+    valid = valid_readings(raw_readings).withColumn("measured_date", F.to_date("measured_at"))
+    return valid.groupBy("measured_date").agg(
+        approx.distinct_estimate(F.col("appid")).cast("bigint").alias("apps_est"),
+        approx.distinct_estimate(F.struct("appid", "measured_at_hour")).cast("bigint").alias("app_hours_est"),
+        F.count(F.lit(1)).alias("readings"))
+
+
+def approx_top_games(readings: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` apps with the most player-hours over the whole period."""
+    return approx.top_by_sum(readings, "appid", "player_count", k, "player_hours_est")
