@@ -62,8 +62,11 @@ def keyed_readings(readings: DataFrame, dimension: DataFrame) -> DataFrame:
                     .join(dimension.select("game_key", "appid"), "appid", "inner"))
 
 
-def hourly_trends(keyed: DataFrame) -> DataFrame:
-    """Trend columns over each app's observed hours, in the fact's column order."""
+def hourly_trends(keyed: DataFrame, extra: list[str] | tuple = ()) -> DataFrame:
+    """Trend columns over each app's observed hours, in the fact's column order.
+
+    ``extra`` columns are carried through after the fact's columns.
+    """
     trended = with_trends(keyed, "appid", "measured_at_hour", "player_count", prefix="player_count")
     return trended.select(
         "game_key", "appid", "measured_at_hour", "measured_date",
@@ -74,6 +77,7 @@ def hourly_trends(keyed: DataFrame) -> DataFrame:
         F.col("player_count_delta_hour").alias("player_delta_hour"),
         "player_count_ma_24h",
         F.col("player_count_growth_pct_hour").alias("player_growth_pct_hour"),
+        *extra,
     )
 
 

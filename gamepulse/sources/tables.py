@@ -12,8 +12,9 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from gamepulse.functions import timestamp_literal
@@ -111,3 +112,109 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         self._last = (self._micros(run_at), path)
         return path
+
+
+class ChangeSetError(ValueError):
+    """A change set has NULL or repeated keys."""
+
+
+def checked_keys(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The change set, failing its job if a key is NULL or repeated.
+
+    The check runs inside the job that writes the change set, so a bad change
+    set fails before anything is committed and costs no extra pass.
+    """
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    counted = changes.withColumn("_repeats", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    ok = ~any_null & (F.col("_repeats") == 1)
+    message = F.concat(F.lit("change set has a NULL or repeated key: "), F.to_json(F.struct(*keys)))
+    return counted.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(message))).drop("_repeats")
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by one column, merged run after run.
+
+    The handle remembers whether the table exists and its widened schema, so
+    a sequence of runs in one process does not list and re-read footers to
+    learn them again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_col: str, keys: list[str]):
+        self.spark = spark
+        self.path = path
+        self.partition_col = partition_col
+        self.keys = keys
+        self._schema = None
+        self._exists = None
+
+    def exists(self) -> bool:
+        if self._exists is None:
+            self._exists = exists(self.spark, self.path)
+        return self._exists
+
+    def read(self) -> DataFrame:
+        """The stored rows; files written before a column was added read it as NULL."""
+        if self._schema is None:
+            df = read_merged(self.spark, self.path)
+            self._schema = df.schema
+            return df
+        return self.spark.read.schema(self._schema).parquet(self.path)
+
+    def merge(self, changes: DataFrame, touched: list, deletes: DataFrame | None = None,
+              delete_partitions: list | None = None, replace_partitions: bool = False) -> list:
+        """Merge ``changes`` (touching the partitions ``touched``) into the table.
+
+        Matched keys are replaced and new keys inserted; nothing else is deleted,
+        except rows matching ``deletes`` in ``delete_partitions``. With
+        ``replace_partitions`` the change set is the new content of its
+        partitions. Only touched partitions are rewritten (dynamic partition
+        overwrite). Columns new in the change set are added; older rows read
+        them as NULL. NULL or repeated keys fail the write before it commits.
+        """
+        extra = [p for p in (delete_partitions or []) if p not in touched]
+        if not touched and not extra:
+            return []
+        checked = checked_keys(changes, self.keys)
+        writer_opts = {"partitionOverwriteMode": "dynamic"}
+        if not self.exists():
+            merged = checked
+        else:
+            target = self.read().where(F.col(self.partition_col).isin(touched + extra))
+            if replace_partitions:
+                survivors = target.where(F.col(self.partition_col).isin(extra)) if extra else None
+            else:
+                survivors = target.join(changes.select(*self.keys), self.keys, "left_anti")
+            if survivors is not None and deletes is not None:
+                survivors = survivors.join(deletes, deletes.columns, "left_anti")
+            merged = checked if survivors is None else survivors.unionByName(checked, allowMissingColumns=True)
+        # One writer task per touched partition: no small files, and a partition of
+        # these tables is bounded (one row per key and day).
+        (merged.repartition(self.partition_col)
+               .write.mode("overwrite").options(**writer_opts).partitionBy(self.partition_col).parquet(self.path))
+        self._exists = True
+        self._schema = _widen(self._schema, merged.schema, self.partition_col)
+        return touched + extra
+
+
+def _widen(old, new, partition_col: str):
+    """The stored schema after a write: old columns, then new ones; partition column last."""
+    fields = [f for f in (old.fields if old else []) if f.name != partition_col]
+    names = {f.name for f in fields}
+    fields += [f for f in new.fields if f.name not in names and f.name != partition_col]
+    part = [f for f in new.fields if f.name == partition_col]
+    return StructType(fields + part)
+
+
+def merge_partitions(changes: DataFrame, path: str, keys: list[str], partition_col: str,
+                     deletes: DataFrame | None = None, delete_partitions: list | None = None,
+                     replace_partitions: bool = False) -> list:
+    """Merge a change set into a partitioned table; returns the touched partition values.
+
+    The touched partitions are found with one small aggregation (one row per
+    partition reaches the driver); see ``PartitionedTable.merge``.
+    """
+    touched = [r[0] for r in changes.select(partition_col).distinct().collect()]
+    table = PartitionedTable(changes.sparkSession, path, partition_col, keys)
+    return table.merge(changes, touched, deletes, delete_partitions, replace_partitions)
