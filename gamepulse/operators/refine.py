@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROW = "_row"
 _BEST = "_best"
 
 
@@ -41,12 +40,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str],
     repeats are one row. NULLs of the chosen row are never filled from others.
     Returns the key columns followed by the other columns in their input order.
     """
-    payload = [c for c in df.columns if c not in keys]
-    order = [_col(o).alias(f"_o{i}") for i, o in enumerate(order_by)]
-    ranked = F.struct(*order, F.struct(*payload).alias(_ROW))
+    named = [o for o in order_by if isinstance(o, str) and o in df.columns]
+    fields = []
+    for i, o in enumerate(order_by):
+        fields.append(F.col(o).alias(o) if isinstance(o, str) and o in named else _col(o).alias(f"_o{i}"))
+    rest = [c for c in df.columns if c not in keys and c not in named]
+    ranked = F.struct(*fields, *[F.col(c) for c in rest])
+    others = [c for c in df.columns if c not in keys]
     return (df.groupBy(*keys)
               .agg(F.max(ranked).alias(_BEST))
-              .select(*keys, *[F.col(f"{_BEST}.{_ROW}.{c}").alias(c) for c in payload]))
+              .select(*keys, *[F.col(f"{_BEST}.{c}").alias(c) for c in others]))
 
 
 def conform(df: DataFrame, columns: Sequence[tuple[str, Column | str, str | None]]) -> DataFrame:
