@@ -41,6 +41,8 @@ DEPENDS_ON: dict[str, list[str]] = {
     "coverage_gate": ["hourly_activity"],
     "table_high_water_marks": ["hourly_readings", "hourly_activity", "daily_activity"],
     "review_label_changes": ["review_history"],
+    "review_velocity": ["daily_activity"],
+    "game_retention_cohorts": ["daily_activity"],
     "full_refresh": ["hourly_readings", "current_apps", "current_metadata", "current_reviews",
                      "game_dimension", "hourly_activity", "daily_activity"],
 }

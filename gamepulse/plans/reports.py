@@ -237,11 +237,7 @@ def watchlist_silent_apps(readings: DataFrame, watched: DataFrame,
 
 def review_ratio_trend(reviews: DataFrame) -> DataFrame:
     """Daily positive ratio per app from its last poll of the day, and the change."""
-    polls = review_rows(reviews).withColumn("poll_date", F.to_date("reviews_updated_at"))
-    daily = latest_per_key(polls.select("appid", "poll_date", "reviews_updated_at", "_loaded_at",
-                                        "total_positive", "total_reviews"),
-                           ["appid", "poll_date"],
-                           ["reviews_updated_at", "_loaded_at", "total_reviews"])
+    daily = daily_review_picks(reviews)
     ratio = daily.select("appid", "poll_date", "total_reviews",
                          percent("total_positive", "total_reviews").alias("ratio"))
     prev = F.lag("ratio").over(Window.partitionBy("appid").orderBy("poll_date"))
@@ -305,3 +301,46 @@ def approx_distinct_coverage(raw_readings: DataFrame) -> DataFrame:
 def approx_top_games(readings: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` apps with the most player-hours over the whole period."""
     return approx.top_by_sum(readings, "appid", "player_count", k, "player_hours_est")
+
+
+def daily_review_picks(reviews: DataFrame) -> DataFrame:
+    """Each app's last review poll of each UTC day (ties as for the current reviews)."""
+    polls = review_rows(reviews).withColumn("poll_date", F.to_date("reviews_updated_at"))
+    return latest_per_key(polls.select("appid", "poll_date", "reviews_updated_at", "_loaded_at",
+                                       "total_positive", "total_reviews"),
+                          ["appid", "poll_date"], ["reviews_updated_at", "_loaded_at", "total_reviews"])
+
+
+def review_velocity(reviews: DataFrame, daily: DataFrame) -> DataFrame:
+    """Reviews gained between an app's polled days, next to its players that day.
+
+    ``reviews_per_1k_players`` relates new reviews to the day's average players,
+    a rough measure of how vocal a game's audience is.
+    """
+    picks = daily_review_picks(reviews).select("appid", "poll_date", "total_reviews")
+    game = Window.partitionBy("appid").orderBy("poll_date")
+    gained = (picks.withColumn("reviews_gained", F.col("total_reviews") - F.lag("total_reviews").over(game))
+                   .withColumn("days_since_prev", F.datediff("poll_date", F.lag("poll_date").over(game))))
+    players = daily.select("appid", F.col("measured_date").alias("poll_date"), "avg_players")
+    per_1k = F.when(F.col("avg_players") > 0,
+                    F.round(F.col("reviews_gained") * 1000 / F.col("avg_players"), 4))
+    return (gained.join(players, ["appid", "poll_date"], "left")
+                  .select("appid", "poll_date", "total_reviews", "reviews_gained", "days_since_prev",
+                          "avg_players", per_1k.alias("reviews_per_1k_players")))
+
+
+def game_retention_cohorts(daily: DataFrame, after_days: tuple[int, ...] = (1, 7, 14)) -> DataFrame:
+    """Games grouped by the week of their first observed day, and how many are seen again later.
+
+    ``active_after_<n>d`` counts the cohort's games with a daily row at least n
+    days after their first one.
+    """
+    spans = daily.groupBy("appid").agg(F.min("measured_date").alias("first_date"),
+                                       F.max("measured_date").alias("last_date"))
+    cohort = spans.withColumn("cohort_week", F.to_date(F.date_trunc("week", "first_date")))
+    aggs = [F.count(F.lit(1)).alias("games")]
+    for n in after_days:
+        aggs.append(F.count_if(F.datediff("last_date", "first_date") >= n).alias(f"active_after_{n}d"))
+    out = cohort.groupBy("cohort_week").agg(*aggs)
+    return out.withColumn("share_after_7d", F.col("active_after_7d") / F.col("games")) \
+        if 7 in after_days else out
