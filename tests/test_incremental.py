@@ -105,3 +105,22 @@ def test_merge_adds_new_columns_and_leaves_other_partitions(spark, tmp_path):
     table.merge(spark.createDataFrame([(1, 9, 5, "a")], "k bigint, v bigint, extra bigint, d string"), ["a"])
     got = {r.k: (r.v, r.extra, r.d) for r in table.read().collect()}
     assert got == {1: (9, 5, "a"), 2: (2, None, "b")}
+
+
+def test_upsert_replaces_matches_and_inserts_new_keys(spark, tmp_path):
+    from gamepulse.sources.tables import merge_partitions
+    path = str(tmp_path / "u")
+    first = spark.createDataFrame([(1, 10, "a"), (2, 20, "a"), (3, 30, "b")], "k bigint, v bigint, d string")
+    assert sorted(merge_partitions(first, path, ["k"], "d")) == ["a", "b"]
+    changes = spark.createDataFrame([(2, 21, "a"), (4, 40, "a")], "k bigint, v bigint, d string")
+    assert merge_partitions(changes, path, ["k"], "d") == ["a"]
+    got = {r.k: (r.v, r.d) for r in spark.read.parquet(path).collect()}
+    assert got == {1: (10, "a"), 2: (21, "a"), 3: (30, "b"), 4: (40, "a")}
+
+
+def test_conform_selects_casts_and_renames(spark):
+    from gamepulse.operators.refine import conform
+    df = spark.createDataFrame([(7, "3", "x")], "appid bigint, score string, dropped string")
+    out = conform(df, [("appid", "appid", None), ("review_score", F.col("score"), "int")])
+    assert out.columns == ["appid", "review_score"]
+    assert out.first().review_score == 3 and dict(out.dtypes)["review_score"] == "int"
