@@ -4,7 +4,7 @@ A rule counts its violations. ``check_suite`` evaluates many rules as few
 jobs as possible: all ``not_null`` and ``between`` rules of one table share
 one aggregation (one scan), ``unique`` rules are one grouped count each and
 ``references`` rules one anti-join each. The result is a small table with one
-row per rule; nothing but that table reaches the driver.
+row per rule; nothing but that table reaches the Spark driver.
 """
 
 from __future__ import annotations

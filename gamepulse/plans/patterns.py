@@ -1,7 +1,7 @@
 """Learned player patterns: next-day forecasts and anomaly flags per game.
 
 Both are aggregations and joins over the hourly fact; nothing is fitted on
-the driver and no Python runs per row.
+the Spark driver and no Python runs per row.
 
 Forecast: a per-game hour-of-day profile (mean players at each UTC hour over
 the last ``history_days`` days before the game's latest hour), scaled by the

@@ -213,7 +213,7 @@ def merge_partitions(changes: DataFrame, path: str, keys: list[str], partition_c
     """Merge a change set into a partitioned table; returns the touched partition values.
 
     The touched partitions are found with one small aggregation (one row per
-    partition reaches the driver); see ``PartitionedTable.merge``.
+    partition reaches the Spark driver); see ``PartitionedTable.merge``.
     """
     touched = [r[0] for r in changes.select(partition_col).distinct().collect()]
     table = PartitionedTable(changes.sparkSession, path, partition_col, keys)
