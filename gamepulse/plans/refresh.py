@@ -24,7 +24,7 @@ from gamepulse.operators.quality import CoverageError, enforce
 from gamepulse.plans import gold, history, incremental, monitoring
 from gamepulse.plans.model import Model
 from gamepulse.sources.bronze import Tables
-from gamepulse.sources.tables import replace_table
+from gamepulse.sources.tables import replace_table, save_view
 
 TABLE_DESCRIPTIONS = {
     "hourly_readings": "Last valid player-count reading per app and clock hour.",
@@ -100,6 +100,9 @@ def full_refresh(spark: SparkSession, tables_dir: str, root: str, as_of: datetim
                                        "current_metadata")
         t["current_reviews"] = _store(spark, src.current_reviews, f"{root}/silver/current_reviews",
                                       "current_reviews")
+        # The current views are also published under their names, re-evaluated on every read.
+        for name in ("current_apps", "current_metadata", "current_reviews"):
+            save_view(getattr(src, name), name)
         t["game_dimension"] = _store(spark, gold.game_dimension(t["current_apps"], t["current_metadata"],
                                                                 t["current_reviews"], as_of),
                                      f"{root}/gold/game_dimension", "game_dimension",

@@ -83,19 +83,30 @@ def landed_schema(spark: SparkSession, path: str) -> StructType | None:
 
 def ingest_all(spark: SparkSession, landing_root: str, bronze_root: str, checkpoint_root: str,
                datasets: Iterable[str] = tuple(LANDING_SCHEMAS)) -> DataFrame:
-    """Load every dataset that has landed files; returns (dataset, status) rows."""
-    statuses = []
+    """Load every dataset that has landed files.
+
+    Returns one row per dataset: its status (``loaded`` or ``skipped``) and the
+    bronze table's row count after the load (NULL when there is no table).
+    """
+    parts = []
     for dataset in datasets:
         source = f"{landing_root.rstrip('/')}/{dataset}"
+        target = f"{bronze_root.rstrip('/')}/{dataset}"
         landed = landed_schema(spark, source)
-        if landed is None:
-            statuses.append((dataset, "skipped"))
-            continue
-        schema = evolve_schema(declared_schema(dataset), landed)
-        drain(with_lineage(file_stream(spark, source, schema)),
-              f"{bronze_root.rstrip('/')}/{dataset}", f"{checkpoint_root.rstrip('/')}/{dataset}")
-        statuses.append((dataset, "loaded"))
-    return spark.createDataFrame(statuses, "dataset string, status string")
+        if landed is not None:
+            schema = evolve_schema(declared_schema(dataset), landed)
+            drain(with_lineage(file_stream(spark, source, schema)), target,
+                  f"{checkpoint_root.rstrip('/')}/{dataset}")
+        status = F.lit("loaded" if landed is not None else "skipped")
+        try:
+            count = spark.read.parquet(target).agg(F.count(F.lit(1)).alias("row_count"))
+        except AnalysisException:
+            count = spark.createDataFrame([(None,)], "row_count bigint")
+        parts.append(count.select(F.lit(dataset).alias("dataset"), status.alias("status"), "row_count"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
 
 
 def read_bronze(spark: SparkSession, bronze_root: str, dataset: str) -> DataFrame:

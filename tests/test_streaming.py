@@ -22,8 +22,8 @@ def test_bronze_load_is_incremental_and_adopts_new_columns(spark, tmp_path):
     _land(spark, landing, "steam_player_counts", "2025-06-01", 1, [(1, 10, 1, "2025-06-01T00:05:00+00:00")])
     _land(spark, landing, "steam_player_counts", "2025-06-01", 2, [(1, 11, 1, "2025-06-01T01:05:00+00:00"),
                                                                    (1, 11, 1, "2025-06-01T01:05:00+00:00")])
-    status = {r.dataset: r.status for r in ingest_all(spark, landing, bronze, ckpt).collect()}
-    assert status["steam_player_counts"] == "loaded" and status["steam_app_list"] == "skipped"
+    status = {r.dataset: (r.status, r.row_count) for r in ingest_all(spark, landing, bronze, ckpt).collect()}
+    assert status["steam_player_counts"] == ("loaded", 3) and status["steam_app_list"] == ("skipped", None)
     assert read_bronze(spark, bronze, "steam_player_counts").count() == 3
 
     ingest_all(spark, landing, bronze, ckpt)
