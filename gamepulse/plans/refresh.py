@@ -154,13 +154,14 @@ def replay_runs(spark: SparkSession, tables_dir: str, root: str, cutoffs: Iterab
     gate_path = f"{stored.root}/checks/coverage_runs"
     for cut in cutoffs:
         vis = incremental.visible
-        incremental.refresh_hourly_readings(spark, vis(readings, cut), stored.hourly_readings)
+        changed = incremental.refresh_hourly_readings(spark, vis(readings, cut), stored.hourly_readings)
         if not stored.hourly_readings.exists():
             continue
         m = Model(vis(readings, cut), vis(catalog, cut), vis(reviews, cut), vis(metadata, cut), cut)
         m.game_dimension.write.mode("overwrite").parquet(dim_path)
         dimension = spark.read.parquet(dim_path)
-        touched = incremental.refresh_hourly_activity(spark, stored.hourly_readings.read(), dimension, stored)
+        touched = incremental.refresh_hourly_activity(spark, stored.hourly_readings.read(), dimension, stored,
+                                                      changed_dates=changed)
         if not stored.hourly_activity.exists():
             continue
         incremental.refresh_daily_activity(spark, stored, touched)
