@@ -42,6 +42,7 @@ DEPENDS_ON: dict[str, list[str]] = {
     "table_high_water_marks": ["hourly_readings", "hourly_activity", "daily_activity"],
     "review_label_changes": ["review_history"],
     "review_velocity": ["daily_activity"],
+    "publisher_weekly_momentum": ["daily_activity", "game_dimension"],
     "game_retention_cohorts": ["daily_activity"],
     "full_refresh": ["hourly_readings", "current_apps", "current_metadata", "current_reviews",
                      "game_dimension", "hourly_activity", "daily_activity"],

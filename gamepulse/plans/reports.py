@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamepulse.functions import percent, timestamp_literal, trim_spaces
+from gamepulse.functions import growth_pct, percent, timestamp_literal, trim_spaces
 from gamepulse.operators import approx
 from gamepulse.operators.refine import latest_per_key
 from gamepulse.plans.gold import DEFAULT_AS_OF
@@ -344,3 +344,24 @@ def game_retention_cohorts(daily: DataFrame, after_days: tuple[int, ...] = (1, 7
     out = cohort.groupBy("cohort_week").agg(*aggs)
     return out.withColumn("share_after_7d", F.col("active_after_7d") / F.col("games")) \
         if 7 in after_days else out
+
+
+def publisher_weekly_momentum(daily: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Week-over-week change of each publisher's summed daily peaks, ranked within the week.
+
+    Weeks start on Monday. The change compares with the publisher's previous
+    week that has rows; ``momentum_rank`` orders a week's publishers by that
+    change (largest first, publishers without a change last, then by name).
+    """
+    per_pub = (_with_dimension(daily, dimension, "publishers")
+               .select("game_key", "peak_players",
+                       F.to_date(F.date_trunc("week", "measured_date")).alias("week_start"),
+                       F.explode(F.array_distinct("publishers")).alias("publisher")))
+    weekly = per_pub.groupBy("publisher", "week_start").agg(
+        F.count_distinct("game_key").alias("games"),
+        F.sum("peak_players").alias("peak_sum"))
+    prev = F.lag("peak_sum").over(Window.partitionBy("publisher").orderBy("week_start"))
+    moved = (weekly.withColumn("prev_peak_sum", prev)
+                   .withColumn("change_pct", growth_pct("peak_sum", "prev_peak_sum")))
+    week = Window.partitionBy("week_start").orderBy(F.desc_nulls_last("change_pct"), F.asc("publisher"))
+    return moved.withColumn("momentum_rank", F.row_number().over(week).cast("int"))
