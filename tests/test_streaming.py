@@ -68,3 +68,13 @@ def test_stream_restart_gives_the_same_result(spark, tmp_path):
     assert got == expected
     totals = tables.totals.read().collect()
     assert [(r.apps, r.total_players) for r in totals] == [(2, 15)]
+
+
+def test_coverage_windows_without_rows_are_zero(spark):
+    from gamepulse.streaming.readings import coverage_over, trailing_coverage
+    hourly = spark.createDataFrame([(1, datetime(2025, 6, 2, 5)), (2, datetime(2025, 6, 2, 5)),
+                                    (1, datetime(2025, 6, 2, 6))], "appid bigint, measured_at_hour timestamp")
+    windows = trailing_coverage(hourly)
+    got = {r.window_end.hour: (r.hours_loaded, r.games, r.passed)
+           for r in coverage_over(spark, windows, datetime(2025, 6, 2, 4), datetime(2025, 6, 2, 8)).collect()}
+    assert got == {4: (0, 0, False), 5: (0, 0, False), 6: (1, 2, False), 7: (2, 2, False), 8: (2, 2, False)}
