@@ -17,7 +17,7 @@ WORK_ROOT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "gamepulse", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and shuffle sizes from runtime
@@ -36,6 +36,8 @@ def build_session(app_name: str = "gamepulse", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 
