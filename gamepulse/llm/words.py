@@ -63,8 +63,9 @@ class TextSlice(NamedTuple):
         return len(self.offsets) - 1
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
-    """Cut a text column (null counts as empty) into slices of about ``limit`` bytes."""
+def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES,
+                rows: int = 1 << 30) -> Iterator[TextSlice]:
+    """Cut a text column (null counts as empty) into slices of about ``limit`` bytes and at most ``rows`` texts."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -76,7 +77,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) ->
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
-        stop = min(stop, len(column))
+        stop = min(stop, len(column), row + rows)
         yield TextSlice(row, offsets[row:stop + 1] - offsets[row], data[offsets[row]:offsets[stop]])
         row = stop
 
