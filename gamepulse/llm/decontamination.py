@@ -22,14 +22,17 @@ from gamepulse.llm.storage import stored
 from gamepulse.llm.words import SpanHasher, TextSlice, Words, text_slices, word_spans
 
 TERMS = 1 << 15
-DIMENSIONS = 96
+# Unrelated passages need a dimension each; a space holds as many as its passages, up to this many.
+DIMENSIONS = 512
 # Windows are two blocks long and start at every block.
 BLOCK_WORDS = 16
-CANDIDATE_COSINE = 0.35
+CANDIDATE_COSINE = 0.4
+# Terms in more than about a third of all documents don't move a window.
+LEAST_RARITY = 1.0
 # Words of an item found in order: enough by itself, or enough if the answer is there too.
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
-# Benchmark items compared in one pass; larger sets take several passes.
-ITEM_BLOCK = 5_000
+# Benchmark items compared in one pass, in a space of their own; larger sets take several passes.
+ITEM_BLOCK = 250
 SLICE_BYTES = 1 << 19
 
 IS_MARK = np.zeros(256, dtype=bool)
@@ -73,7 +76,7 @@ def document_counts(docs: DataFrame) -> tuple[np.ndarray, int]:
                 seen[words.text * TERMS + (words.hash % np.uint64(TERMS)).astype(np.int64)] = True
                 total += seen.reshape(piece.size, TERMS).sum(axis=0)
                 texts += piece.size
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS + 1)), pa.array(np.append(total, texts))], names=["term", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS + 1, dtype=np.int32)), pa.array(np.append(total, texts))], names=["term", "n"])
 
     rows = docs.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(TERMS + 1, dtype=np.int64)
@@ -123,8 +126,11 @@ def _leaks(piece: TextSlice, rarity: np.ndarray, basis: np.ndarray, known: np.nd
     hit = np.flatnonzero(known[term])
     vectors = np.zeros((total, basis.shape[1]), dtype=np.float32)
     if len(hit):
-        at = np.flatnonzero(np.diff(block[hit], prepend=-1))
-        vectors[block[hit][at]] = np.add.reduceat(basis[term[hit]], at, axis=0)
+        opens = np.flatnonzero(np.diff(block[hit], prepend=-1))
+        turn = np.arange(len(hit)) - np.repeat(opens, np.diff(np.append(opens, len(hit))))
+        for step in range(int(turn.max()) + 1):
+            own = hit[turn == step]
+            vectors[block[own]] += basis[term[own]]
     text_of = np.repeat(np.arange(piece.size), blocks)
     follows = np.append(text_of[1:] == text_of[:-1], False)
     after = np.minimum(np.arange(total) + 1, total - 1)
@@ -166,8 +172,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item_id and text.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    benchmark = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
+    benchmark = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
     seen, texts = document_counts(docs)
     rarity = np.log((1 + texts) / (1 + seen)).astype(np.float32) + np.float32(1e-3)
     found = []
@@ -178,13 +184,16 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not items:
             continue
         terms, owner = _passages(items)
-        rows = spark.createDataFrame(pa.table({"term": pa.array(terms, pa.list_(pa.int32())),
-                                               "weight": pa.array([rarity[t] for t in terms], pa.list_(pa.float32()))}))
-        space = latent_basis(rows, TERMS, DIMENSIONS)
-        basis = space * rarity[:, None]
+        used = np.unique(np.concatenate(terms))
+        rows = spark.createDataFrame(pa.table({
+            "term": pa.array([np.searchsorted(used, t).astype(np.int32) for t in terms], pa.list_(pa.int32())),
+            "weight": pa.array([rarity[t] for t in terms], pa.list_(pa.float32()))})).coalesce(4)
+        dimensions = min(DIMENSIONS, len(terms), len(used))
+        basis = np.zeros((TERMS, dimensions), dtype=np.float32)
+        basis[used] = latent_basis(rows, len(used), dimensions) * rarity[used, None]
         passages = unit_rows(np.stack([basis[t].sum(axis=0) for t in terms]))
         known = np.zeros(TERMS, dtype=bool)
-        known[np.unique(np.concatenate(terms))] = True
+        known[used[rarity[used] >= LEAST_RARITY]] = True
         shared = spark.sparkContext.broadcast((rarity, basis, known, passages, owner, items))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
