@@ -27,8 +27,8 @@ DIMENSIONS = 512
 # Windows are two blocks long and start at every block.
 BLOCK_WORDS = 16
 CANDIDATE_COSINE = 0.4
-# Terms in more than about a third of all documents don't move a window.
-LEAST_RARITY = 1.0
+# Terms in nearly all documents (four fifths) don't move a window.
+LEAST_RARITY = 0.8
 # Words of an item found in order: enough by itself, or enough if the answer is there too.
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
 # Benchmark items compared in one pass, in a space of their own; larger sets take several passes.
@@ -175,7 +175,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     benchmark = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
     seen, texts = document_counts(docs)
-    rarity = np.log((1 + texts) / (1 + seen)).astype(np.float32) + np.float32(1e-3)
+    rarity = np.log(1 + (1 + texts) / (1 + seen)).astype(np.float32)
     found = []
     blocks = max(1, -(-benchmark.count() // ITEM_BLOCK))
     for number in range(blocks):

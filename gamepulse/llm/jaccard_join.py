@@ -30,19 +30,22 @@ from gamepulse.llm.components import components
 from gamepulse.llm.storage import stored
 from gamepulse.llm.words import mix, shingles, text_slices, words_of
 
-# A shingle held by more than this share of the sets counts as frequent and is ordered last.
-FREQUENT_SHARE = 1e-3
-# Frequent shingles make up at least this share of all shingles each, which bounds their number.
-FREQUENT_FLOOR = 2e-6
-# Shingles gathered before their frequent ones are reported.
+# Shingles gathered before their repeated ones are reported, and how often one must occur among them.
 COUNT_WINDOW = 4_000_000
+REPEATED = 3
+# The most frequent shingles, up to this many (16 bytes each), are ordered by their counts, after all others.
+# Their number changes how much is compared, never what is found.
+FREQUENT_SHINGLES = 1_000_000
+# Bits of the parity sketch that rules out pairs before their sets are compared whole.
+SKETCH_BITS = 2048
+SLICE_ROWS = 2048
 # A broadcast table of document ids stays under this many rows (8 bytes each).
 BROADCAST_ROWS = 2_000_000
 
 
 def _sets(column, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Per text slice: first row, set size and set id per text, and all shingles as (text, hash)."""
-    for piece in text_slices(column):
+    for piece in text_slices(column, rows=SLICE_ROWS):
         text, value = shingles(words_of(piece), piece.size, width)
         size = np.bincount(text, minlength=piece.size)
         sums = np.zeros(len(value) + 1, dtype=np.uint64)
@@ -52,23 +55,34 @@ def _sets(column, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.
         yield piece.first, size, set_id, text, value
 
 
+def _sketches(texts: int, text: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """One bit per hash class and text: whether it holds an odd number of the text's shingles.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    cell = text * SKETCH_BITS + (value >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
+    odd = np.bincount(cell, minlength=texts * SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(texts, SKETCH_BITS // 64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Set size and id per document, and now and then a row of shingles frequent in the task."""
     held, rows = [], 0
 
     def frequent() -> pa.RecordBatch:
         value, count = np.unique(np.concatenate(held), return_counts=True)
-        keep = count >= max(3, FREQUENT_SHARE * rows)
+        keep = count >= REPEATED
         return pa.RecordBatch.from_arrays(
             [pa.array([None], pa.int64()), pa.array([rows], pa.int64()), pa.array([None], pa.int64()),
              pa.array([value[keep].view(np.int64)], pa.list_(pa.int64())),
-             pa.array([count[keep]], pa.list_(pa.int64()))], names=_DESCRIBED)
+             pa.array([count[keep]], pa.list_(pa.int64())), pa.array([None], pa.list_(pa.int64()))], names=_DESCRIBED)
 
     for batch in batches:
-        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for _, size, set_id, _, value in _sets(batch.column(1), width):
+        sizes, ids, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, SKETCH_BITS // 64), np.int64)]
+        for _, size, set_id, text, value in _sets(batch.column(1), width):
             sizes.append(size)
             ids.append(set_id)
+            sketches.append(_sketches(len(size), text, value))
             held.append(value)
             rows += len(size)
             if sum(map(len, held)) >= COUNT_WINDOW:
@@ -76,14 +90,16 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                 held, rows = [], 0
         size = np.concatenate(sizes)
         nothing = pa.nulls(batch.num_rows, pa.list_(pa.int64()))
+        sketch = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(sketches).ravel()), SKETCH_BITS // 64)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(size), pa.array(np.concatenate(ids), mask=size == 0), nothing, nothing],
+            [batch.column(0), pa.array(size), pa.array(np.concatenate(ids), mask=size == 0), nothing, nothing,
+             sketch.cast(pa.list_(pa.int64()))],
             names=_DESCRIBED)
     if held:
         yield frequent()
 
 
-_DESCRIBED = ["doc_id", "n_shingles", "set_id", "shingles", "counts"]
+_DESCRIBED = ["doc_id", "n_shingles", "set_id", "shingles", "counts", "sketch"]
 
 
 def _ordered(text: np.ndarray, value: np.ndarray, size: np.ndarray, frequent: np.ndarray,
@@ -164,9 +180,12 @@ def _shared_lists(table: pa.Table, percent: int) -> pa.Table:
 
 
 def _shingle_lists(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """(set id, its shingles) per document."""
+    """(set id, its shingles), once per set and task."""
+    seen: set[int] = set()
     for batch in batches:
-        for _, size, set_id, _, value in _sets(batch.column(0), width):
+        for _, size, set_id, text, value in _sets(batch.column(0), width):
+            fresh = np.array([s not in seen and not seen.add(s) for s in set_id.tolist()], dtype=bool)
+            size, set_id, value = size[fresh], set_id[fresh], value[fresh[text]]
             offsets = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(set_id), pa.ListArray.from_arrays(pa.array(offsets), pa.array(value.view(np.int64)))],
@@ -174,19 +193,27 @@ def _shingle_lists(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, holders: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets are similar enough, compared whole."""
+    """The pairs (a, b) of set ids whose sets are similar enough.
+
+    Sketches rule out most pairs that are not; the others are compared whole.
+    """
+    one, two = (holders.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                               F.col("sketch").alias(f"sketch_{side}")) for side in "ab")
+    unlike = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
+    both = F.col("n_a") + F.col("n_b")
+    pairs = stored(pairs.join(one, "a").join(two, "b")
+                   .where(unlike <= both - 2 * F.ceil(both * percent / (100 + percent) - 1e-9)).select("a", "b"), "likely-pairs")
     wanted = stored(pairs.select("a").union(pairs.select("b")).distinct()
                     .join(holders, F.col("a") == F.col("set_id")).select("doc_id"), "compared-documents")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
     sets = stored(docs.join(wanted, "doc_id").select("text")
-                  .mapInArrow(partial(_shingle_lists, width=width), "set_id long, shingles array<long>")
-                  .dropDuplicates(["set_id"]), "compared-sets")
+                  .mapInArrow(partial(_shingle_lists, width=width), "set_id long, shingles array<long>"), "compared-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (pairs.join(left, "a").join(right, "b")
-            .where(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b"))
+            .where(shared * (100 + percent) >= (F.size("of_a") + F.size("of_b")) * percent).select("a", "b").distinct())
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -195,22 +222,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     Documents link when ``100 * shared shingles >= percent * all shingles of
     both``; ``component_id`` is the smallest doc_id that links reach. Texts
     shorter than ``width`` words count as one shingle. Texts that are null or
-    hold no word have no set (``set_id`` null) and keep their own doc_id.
+    hold no word have no set (``set_id`` null) and keep their own doc_id. Rows
+    without a doc_id join a class through an equal set only.
     Repeated rows stay repeated. ``docs`` needs doc_id (long) and text; other
     columns are ignored.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(docs.mapInArrow(partial(_describe, width=width),
-                                       "doc_id long, n_shingles long, set_id long, shingles array<long>, counts array<long>"),
+                                       "doc_id long, n_shingles long, set_id long, shingles array<long>, counts array<long>, sketch array<long>"),
                        "shingle-sets")
     members = described.where("shingles is null").select("doc_id", "n_shingles", "set_id")
-    totals = members.agg(F.count("*"), F.sum("n_shingles")).first()
+    sketches = described.where("set_id is not null")
     frequent = (described.where("shingles is not null")
                 .select(F.explode(F.arrays_zip("shingles", "counts")).alias("s"))
                 .groupBy(F.col("s.shingles").alias("shingle")).agg(F.sum("s.counts").alias("n"))
-                .where(F.col("n") >= max(3, FREQUENT_SHARE * totals[0], FREQUENT_FLOOR * (totals[1] or 0)))
-                .toArrow())
+                .orderBy(F.desc("n")).limit(FREQUENT_SHINGLES).toArrow())
     tokens = frequent.column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(tokens)
     shared_tokens = spark.sparkContext.broadcast((tokens[order], frequent.column("n").to_numpy()[order]))
@@ -223,7 +250,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
                    .applyInArrow(lambda table: _shared_lists(table, percent),
                                  "shingle long, set_id long, size int, position int, leader long"),
                    "shared-lists")
-    holders = stored(members.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")), "sets")
+    holders = stored(sketches.groupBy("set_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "n_shingles", "sketch")).alias("s"))
+                     .select("set_id", "s.doc_id", "s.n_shingles", "s.sketch"), "sets")
 
     led = (lists.where("leader is not null").groupBy("set_id", "leader").count()
            .groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("count", "leader")).leader.alias("b")))
