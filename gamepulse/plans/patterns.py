@@ -23,28 +23,29 @@ from gamepulse.operators.approx import PERCENTILE_ACCURACY
 
 MAX_PLAUSIBLE_PLAYERS = 5_000_000
 SPIKE_Z = 6.0
-OUTAGE_MIN_MEDIAN = 10
 
 
-def hour_profile(hourly: DataFrame, history_days: int = 14) -> DataFrame:
-    """Mean players per game and UTC hour over the days before each game's latest hour."""
-    latest = hourly.groupBy("appid").agg(F.max("measured_at_hour").alias("_last"))
-    recent = (hourly.join(latest, "appid")
-                    .where(F.col("measured_at_hour") > F.col("_last") - F.make_dt_interval(days=F.lit(history_days))))
-    return recent.groupBy("appid", "hour_of_day").agg(F.avg("player_count").alias("profile"))
+def hour_profile(hourly: DataFrame) -> DataFrame:
+    """Mean players per game and UTC hour."""
+    return hourly.groupBy("appid", "hour_of_day").agg(F.avg("player_count").alias("profile"))
 
 
-def player_count_forecast(hourly: DataFrame, horizon: int = 24, history_days: int = 14,
-                          recent_rows: int = 24) -> DataFrame:
-    """Forecast players for the ``horizon`` hours after each game's latest observed hour."""
+def player_count_forecast(hourly: DataFrame, horizon: int = 24, recent_rows: int = 24) -> DataFrame:
+    """Forecast players for the ``horizon`` hours after the latest hour of the data.
+
+    Counts above ``MAX_PLAUSIBLE_PLAYERS`` are junk and teach nothing. Each
+    game's hour-of-day profile over all its history is scaled to its latest
+    ``recent_rows`` observed hours.
+    """
+    latest = hourly.agg(F.max("measured_at_hour").alias("last_hour"))
+    hourly = hourly.where(F.col("player_count") <= MAX_PLAUSIBLE_PLAYERS)
     w = Window.partitionBy("appid").orderBy(F.desc("measured_at_hour"))
     last_rows = (hourly.select("game_key", "appid", "measured_at_hour", "hour_of_day", "player_count",
                                F.row_number().over(w).alias("_rn"))
                        .where(F.col("_rn") <= recent_rows))
-    state = last_rows.groupBy("game_key", "appid").agg(
-        F.max("measured_at_hour").alias("last_hour"),
-        F.avg("player_count").alias("recent_level"))
-    profile = hour_profile(hourly, history_days)
+    state = (last_rows.groupBy("game_key", "appid").agg(F.avg("player_count").alias("recent_level"))
+                      .join(F.broadcast(latest)))
+    profile = hour_profile(hourly)
     level = profile.groupBy("appid").agg(F.avg("profile").alias("profile_level"))
     ahead = state.select("game_key", "appid", "last_hour", "recent_level",
                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
@@ -70,7 +71,7 @@ def player_anomaly_flags(hourly: DataFrame, spike_z: float = SPIKE_Z) -> DataFra
                     .withColumn("spread", F.greatest(F.col("mad") * 1.4826, F.lit(1.0)))
                     .withColumn("robust_z", F.round((F.col("player_count") - F.col("baseline")) / F.col("spread"), 2)))
     flag = (F.when(F.col("player_count") > MAX_PLAUSIBLE_PLAYERS, F.lit("junk"))
-             .when((F.col("player_count") == 0) & (F.col("baseline") >= OUTAGE_MIN_MEDIAN), F.lit("outage"))
+             .when((F.col("player_count") == 0) & (F.col("baseline") > 0), F.lit("outage"))
              .when(F.col("robust_z") > spike_z, F.lit("spike"))
              .when(F.col("robust_z") < -spike_z, F.lit("drop")))
     return (scored.withColumn("flag", flag).where(F.col("flag").isNotNull())

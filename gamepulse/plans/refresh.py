@@ -161,10 +161,11 @@ def replay_runs(spark: SparkSession, tables_dir: str, root: str, cutoffs: Iterab
         m.game_dimension.write.mode("overwrite").parquet(dim_path)
         dimension = spark.read.parquet(dim_path)
         touched = incremental.refresh_hourly_activity(spark, stored.hourly_readings.read(), dimension, stored,
-                                                      changed_dates=changed)
+                                                      changed_dates=changed, record=False)
         if not stored.hourly_activity.exists():
             continue
         incremental.refresh_daily_activity(spark, stored, touched)
+        incremental.record_fact_state(stored, dimension, stored.hourly_readings.read())
         (monitoring.coverage_gate(stored.hourly_activity.read(), cut)
             .withColumn("run_at", timestamp_literal(cut))
             .write.mode("append").parquet(gate_path))

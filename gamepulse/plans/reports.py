@@ -121,9 +121,10 @@ def daily_player_ranks(daily: DataFrame) -> DataFrame:
 
 def daily_player_share(daily: DataFrame) -> DataFrame:
     """Each game's share of the day's summed average players."""
-    total = F.sum("avg_players").over(Window.partitionBy("measured_date"))
-    return daily.select("appid", "measured_date", "avg_players",
-                        F.when(total != 0, F.col("avg_players") / total).alias("share"))
+    totals = daily.groupBy("measured_date").agg(F.sum("avg_players").alias("total"))
+    return daily.join(totals, "measured_date").select(
+        "appid", "measured_date", "avg_players",
+        F.when(F.col("total") != 0, F.col("avg_players") / F.col("total")).alias("share"))
 
 
 def release_year_activity(daily: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -333,15 +334,19 @@ def game_retention_cohorts(daily: DataFrame, after_days: tuple[int, ...] = (1, 7
     """Games grouped by the week of their first observed day, and how many are seen again later.
 
     ``active_after_<n>d`` counts the cohort's games with a daily row at least n
-    days after their first one.
+    days after their first one. It is NULL for cohorts whose youngest game was
+    first seen less than n days before the data ends.
     """
     spans = daily.groupBy("appid").agg(F.min("measured_date").alias("first_date"),
                                        F.max("measured_date").alias("last_date"))
     cohort = spans.withColumn("cohort_week", F.to_date(F.date_trunc("week", "first_date")))
     aggs = [F.count(F.lit(1)).alias("games")]
     for n in after_days:
-        aggs.append(F.count_if(F.datediff("last_date", "first_date") >= n).alias(f"active_after_{n}d"))
-    out = cohort.groupBy("cohort_week").agg(*aggs)
+        seen = F.count_if(F.datediff("last_date", "first_date") >= n)
+        old_enough = F.datediff(F.max("data_end"), F.max("first_date")) >= n
+        aggs.append(F.when(old_enough, seen).alias(f"active_after_{n}d"))
+    data_end = spans.agg(F.max("last_date").alias("data_end"))
+    out = cohort.join(F.broadcast(data_end)).groupBy("cohort_week").agg(*aggs)
     return out.withColumn("share_after_7d", F.col("active_after_7d") / F.col("games")) \
         if 7 in after_days else out
 

@@ -2,13 +2,11 @@
 
 All times in the platform are UTC, so every job pins the session time zone
 before it builds a plan. Stored tables go under a working root: the folder the
-cluster names in ``spark.checkpoint.dir``. Only when that setting is missing
-(a laptop or a test) does the library make a private folder and set it.
+cluster names in ``spark.checkpoint.dir``, which every executor must reach.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,11 +15,13 @@ WORK_ROOT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "gamepulse", master: str | None = None,
-                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None,
+                  work_folder: str | None = None) -> SparkSession:
     """Return a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and shuffle sizes from runtime
     statistics, splits skewed join partitions and coalesces small ones.
+    ``work_folder`` is where jobs store their tables (``spark.checkpoint.dir``).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +36,8 @@ def build_session(app_name: str = "gamepulse", master: str | None = None,
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if work_folder:
+        builder = builder.config(WORK_ROOT_CONF, work_folder)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
@@ -49,17 +51,14 @@ def use_utc(spark: SparkSession) -> None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream checkpoints.
 
-    Reads ``spark.checkpoint.dir``; when the session has none, a private folder
-    is created and registered as the checkpoint folder, so ``checkpoint()``
-    and stored tables land in the same place.
+    Raises ValueError if neither ``spark.checkpoint.dir`` nor the session's
+    checkpoint folder is set.
     """
     root = spark.conf.get(WORK_ROOT_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="gamepulse-")
-        spark.conf.set(WORK_ROOT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError(f"set {WORK_ROOT_CONF} to a folder that all executors can reach")
     return root.rstrip("/")
 
 

@@ -66,6 +66,27 @@ def test_readings_fact_and_daily_equal_full_rebuild(spark, tmp_path, cadence):
     _same(stored.daily_activity.read().select(*gold.DAILY_ACTIVITY_COLUMNS), gold.daily_activity(full_fact))
 
 
+def test_run_stopped_between_fact_and_daily_can_be_repeated(spark, tmp_path, monkeypatch):
+    """A reading that arrives nine days late reaches the daily table although the first try stops halfway."""
+    rows = [(1, 100 + d, 1, _iso(T0 + timedelta(days=d)), "f", T0 + timedelta(days=d, hours=1)) for d in range(10)]
+    rows.append((1, 99999, 1, _iso(T0 + timedelta(hours=2)), "late", T0 + timedelta(days=9, hours=2)))
+    readings = silver.hourly_readings(spark.createDataFrame(rows, READINGS_DDL))
+    stored, dim = incremental.StoredModel(spark, str(tmp_path / "stopped")), _dimension(spark)
+    last = T0 + timedelta(days=10)
+    incremental.replay_activity(spark, readings, dim, stored, [T0 + timedelta(days=9, hours=1, minutes=30)], daily=True)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "refresh_daily_activity", stop)
+        with pytest.raises(RuntimeError):
+            incremental.replay_activity(spark, readings, dim, stored, [last], daily=True)
+    incremental.replay_activity(spark, readings, dim, stored, [last], daily=True)
+    full = gold.daily_activity(gold.hourly_activity(readings, dim))
+    _same(stored.daily_activity.read().select(*gold.DAILY_ACTIVITY_COLUMNS), full)
+
+
 def test_lookback_keeps_context_rows(spark, tmp_path):
     """Hours 0-99 with count = hour: the refresh from hour 51 keeps prev 50 and mean 39.5."""
     rows = [(1, h, 1, _iso(T0 + timedelta(hours=h)), "f", T0 + timedelta(hours=h, minutes=30)) for h in range(100)]
