@@ -6,21 +6,24 @@ arcs for characters that no piece covers. A fourth accepts only neighbours that
 the model's merge order leaves apart: any other neighbours weigh infinity. The
 tropical shortest path through the composition with a text is then the model's
 own segmentation. Pieces never cross the front of a word, so each distinct word
-is composed once per task and kept.
+is composed once per task and kept; texts are cut into words and put together
+from their words' ids by Arrow.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamepulse.llm.words import text_slices
+
 SPACE = "▁"
 # Words and neighbour weights kept per task; beyond that the memory starts afresh.
 KEPT_WORDS = 300_000
@@ -36,22 +39,22 @@ class PieceTransducer:
         count = source.get_piece_size()
         self.ids: dict[str, int] = {}
         self.byte_ids = [0] * 256
-        self.texts = [b""] * count
+        texts = [b""] * count
         for i in range(count):
             piece = source.id_to_piece(i)
             if source.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.texts[i] = bytes([int(piece[3:5], 16)])
+                texts[i] = bytes([int(piece[3:5], 16)])
             elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
                 self.ids[piece] = i
-                self.texts[i] = piece.replace(SPACE, " ").encode()
+                texts[i] = piece.replace(SPACE, " ").encode()
         self.order = {piece: -source.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids), default=1)
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces that span several words are not supported")
-        breaks = "" if any("\n" in piece for piece in self.ids) else "\n"
-        self.words = re.compile(f"{SPACE}*[^{SPACE}{breaks}]+|{SPACE}+|\n")
-        self.kept: dict[str, bytes] = {}
+        self.texts = pa.array(texts, pa.large_binary())
+        self.breaks = not any("\n" in piece for piece in self.ids)
+        self.kept: dict[bytes, bytes] = {}
         self.apart: dict[tuple[str, str], float] = {}
 
     def _merged(self, text: str) -> list[str]:
@@ -95,32 +98,67 @@ class PieceTransducer:
             end -= len(reached[end])
         return pieces[::-1]
 
-    def _word_ids(self, word: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.shortest_path(word):
-            known = self.ids.get(piece)
-            ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-        if len(self.kept) >= KEPT_WORDS:
-            self.kept.clear()
-        if len(word) < 64:
-            self.kept[word] = np.array(ids, dtype=np.int32).tobytes()
-            return self.kept[word]
-        return np.array(ids, dtype=np.int32).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as packed 32-bit integers; an empty text has none."""
-        if not text:
-            return b""
-        kept, found = self.kept, []
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
-            ids = kept.get(word)
-            found.append(self._word_ids(word) if ids is None else ids)
-        return b"".join(found)
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids, without the space put in front."""
-        text = b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ")
+    def _word_ids(self, word: bytes) -> bytes:
+        """A word's ids as packed 32-bit integers."""
+        packed = self.kept.get(word)
+        if packed is None:
+            ids: list[int] = []
+            for piece in self.shortest_path(word.decode().replace(" ", SPACE)):
+                known = self.ids.get(piece)
+                ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
+            packed = np.array(ids, dtype=np.int32).tobytes()
+            if len(self.kept) >= KEPT_WORDS:
+                self.kept.clear()
+            if len(word) < 64:
+                self.kept[word] = packed
+        return packed
+
+    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where words start: at texts, at the first of several spaces, and around line breaks."""
+        space, start = data == 32, np.zeros(len(data), dtype=bool)
+        start[1:] = space[1:] & ~space[:-1]
+        if self.breaks:
+            line = data == 10
+            start |= line
+            start[1:] |= line[:-1]
+        start[offsets[:-1][np.diff(offsets) > 0]] = True
+        return np.flatnonzero(start)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, in slices of a few megabytes; null and empty texts have none."""
+        texts = pc.replace_substring(texts.cast(pa.large_string()), SPACE, " ")
+        marked = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string()))
+        for piece in text_slices(pc.if_else(pc.equal(texts, ""), texts, marked)):
+            start = self._word_starts(piece.data, piece.offsets)
+            edges = np.append(start, len(piece.data))
+            words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(edges), pa.py_buffer(piece.data)])
+            words = words.dictionary_encode()
+            packed = pa.array(map(self._word_ids, words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+            ends, ids = _parts(packed)
+            bounds = ends[np.searchsorted(start, piece.offsets)] // 4
+            yield pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids, without the space put in front; null for null."""
+        ends, data = _parts(self.texts.take(ids.flatten()))
+        bounds = ends[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])]
+        filled = np.flatnonzero(np.diff(bounds))
+        spaced = filled[data[bounds[filled]] == 32]
+        data = np.delete(data, bounds[spaced])
+        bounds = bounds - np.searchsorted(spaced, np.arange(len(bounds)))
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        try:
+            texts = texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
+
+
+def _parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and bytes of a large_binary array that starts at its buffers' front."""
+    _, offsets, data = values.buffers()
+    ends = np.frombuffer(offsets, np.int64, len(values) + 1) if len(values) else np.zeros(1, np.int64)
+    return ends, np.frombuffer(data, np.uint8, ends[-1]) if ends[-1] else np.zeros(0, np.uint8)
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -141,15 +179,13 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = PieceTransducer(shared.value)
         for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
-                packed = [machine.encode(text or "") for text in batch.column(at).to_pylist()]
-                sizes = np.array([len(p) // 4 for p in packed], dtype=np.int32)
-                ids = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)),
-                    pa.array(np.frombuffer(b"".join(packed), np.int32)), mask=batch.column(at).is_null())
-                yield pa.RecordBatch.from_arrays([*batch.columns, ids, pa.array(sizes)],
-                                                 names=[*batch.schema.names, "ids", "n_pieces"])
+            first = 0
+            for ids in machine.encode(whole.column(at)):
+                batch = whole.slice(first, len(ids))
+                first += len(ids)
+                sizes = pc.list_value_length(ids)
+                ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=batch.column(at).is_null())
+                yield pa.RecordBatch.from_arrays([*batch.columns, ids, sizes], names=[*batch.schema.names, "ids", "n_pieces"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema]
     return rest.mapInArrow(encode, ", ".join([*fields, "ids array<int>", "n_pieces int"]))
@@ -169,8 +205,7 @@ def decode_ids(encoded: DataFrame, model: bytes) -> DataFrame:
         for whole in batches:
             for first in range(0, whole.num_rows, 500):
                 batch = whole.slice(first, 500)
-                texts = [None if ids is None else machine.decode(ids) for ids in batch.column(at).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                yield pa.RecordBatch.from_arrays([*batch.columns, machine.decode(batch.column(at))],
                                                  names=[*batch.schema.names, "decoded"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema]

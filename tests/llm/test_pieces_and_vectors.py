@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -15,11 +16,23 @@ def test_ids_equal_the_models_own():
     machine, library = pieces.PieceTransducer(model), sentencepiece.SentencePieceProcessor(model_proto=model)
     dice = random.Random(1)
     parts = [*" \n\t▁aeiothns.,éüß漢😀01", *(p.replace("▁", " ") for p in machine.ids)]
-    for _ in range(3000):
-        text = "".join(dice.choice(parts) for _ in range(dice.randint(0, 12)))
-        ids = np.frombuffer(machine.encode(text), np.int32).tolist()
-        assert ids == library.encode(text)
-        assert machine.decode(ids) == text.replace("▁", " ")
+    texts = ["".join(dice.choice(parts) for _ in range(dice.randint(0, 12))) for _ in range(30000)]
+    texts += ["", "word " * 600_000, "\n \n", "x" * 3000, ""]
+    ids = pa.concat_arrays(machine.encode(pa.array(texts)))
+    assert ids.to_pylist() == library.encode(texts)
+    assert machine.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
+    assert machine.decode(ids[7:30]).to_pylist() == [text.replace("▁", " ") for text in texts[7:30]]
+    assert machine.decode(pa.concat_arrays(machine.encode(pa.array(["", None, ""])))).to_pylist() == ["", "", ""]
+
+
+def test_ids_that_spell_no_text_are_replaced():
+    machine = pieces.PieceTransducer(pieces.read_model())
+    assert machine.decode(pa.array([[machine.byte_ids[0xFF]], None, []], pa.list_(pa.int32()))).to_pylist() == ["\ufffd", None, ""]
+
+
+def test_empty_tables_are_encoded(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert pieces.encode_texts(docs, pieces.read_model()).count() == 0
 
 
 def test_encoding_keeps_rows_and_clashing_names(spark):
