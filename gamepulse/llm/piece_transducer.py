@@ -26,7 +26,7 @@ from gamepulse.llm.words import text_slices
 
 SPACE = "▁"
 # Words and neighbour weights kept per task; beyond that the memory starts afresh.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 KEPT_PAIRS = 500_000
 INFINITE = float("inf")
 
@@ -41,17 +41,22 @@ class PieceTransducer:
         self.byte_ids = [0] * 256
         texts = [b""] * count
         for i in range(count):
-            piece = source.id_to_piece(i)
+            piece = source.id_to_piece(i).replace(SPACE, " ")
             if source.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
                 texts[i] = bytes([int(piece[3:5], 16)])
             elif not (source.is_control(i) or source.is_unknown(i) or source.is_unused(i)):
                 self.ids[piece] = i
-                texts[i] = piece.replace(SPACE, " ").encode()
+                texts[i] = piece.encode()
         self.order = {piece: -source.get_score(i) for piece, i in self.ids.items()}
-        self.longest = max(map(len, self.ids), default=1)
-        if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+        # Every front part of a piece, and whether it is a piece itself.
+        self.fronts = {piece[:size]: False for piece in self.ids for size in range(1, len(piece))} | dict.fromkeys(self.ids, True)
+        # The next shorter piece, or else character, that a piece starts with.
+        self.shorter = {piece: next((piece[:size] for size in range(len(piece) - 1, 1, -1) if piece[:size] in self.ids), piece[0])
+                        for piece in self.ids if len(piece) > 1}
+        if any(" " in piece.lstrip(" ") for piece in self.ids):
             raise ValueError("pieces that span several words are not supported")
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.texts = pa.array(texts, pa.large_binary())
         self.breaks = not any("\n" in piece for piece in self.ids)
         self.kept: dict[bytes, bytes] = {}
@@ -68,45 +73,60 @@ class PieceTransducer:
         return parts
 
     def _weight(self, left: str, right: str) -> float:
-        """0 if the merge order keeps two neighbouring pieces apart, else infinity."""
-        weight = self.apart.get((left, right))
-        if weight is None:
-            if len(self.apart) >= KEPT_PAIRS:
-                self.apart.clear()
-            weight = 0.0 if self._merged(left + right) == [left, right] else INFINITE
-            self.apart[left, right] = weight
+        """0 if the merge order keeps two neighbouring pieces apart or no piece goes before, else infinity."""
+        if len(self.apart) >= KEPT_PAIRS:
+            self.apart.clear()
+        weight = 0.0 if not left or self._merged(left + right) == [left, right] else INFINITE
+        self.apart[left, right] = weight
         return weight
 
+    def _longest(self, word: str, start: int) -> str:
+        """The longest piece from a position on; a character that no piece covers stands for itself."""
+        fronts, piece = self.fronts, word[start:start + 1]
+        for end in range(start + 2, len(word) + 1):
+            front = word[start:end]
+            whole = fronts.get(front)
+            if whole:
+                piece = front
+            elif whole is None:
+                break
+        return piece
+
     def shortest_path(self, word: str) -> list[str]:
         """The pieces on the lightest path through one word.
 
-        Each state is a position with the piece that led to it; at most one
-        piece per position is reached with finite weight.
+        All finite weights are 0, so the first path that gets through is the
+        lightest. Arcs are tried longest first. Each position is reached by one
+        piece at most, so a position that led nowhere is not tried again.
         """
-        reached: list[str | None] = [""] + [None] * len(word)
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                before, piece = reached[start], word[start:end]
-                if before is None or (end - start > 1 and piece not in self.ids):
-                    continue
-                if not before or self._weight(before, piece) == 0.0:
-                    reached[end] = piece
-                    break
-        pieces, end = [], len(word)
-        while end:
-            pieces.append(reached[end])
-            end -= len(reached[end])
-        return pieces[::-1]
+        path, at, failed, apart, shorter = [""], 0, set(), self.apart, self.shorter
+        piece = self._longest(word, 0)
+        while at < len(word):
+            if not piece:
+                failed.add(at)
+                last = path.pop()
+                at -= len(last)
+                piece = shorter.get(last)
+                continue
+            weight = apart.get((path[-1], piece))
+            if weight is None:
+                weight = self._weight(path[-1], piece)
+            if weight == 0.0 and at + len(piece) not in failed:
+                path.append(piece)
+                at += len(piece)
+                piece = self._longest(word, at)
+            else:
+                piece = shorter.get(piece)
+        return path[1:]
+
+    def _byte_arcs(self, character: str) -> bytes:
+        return np.array([self.byte_ids[byte] for byte in character.encode()], dtype=np.int32).tobytes()
 
     def _word_ids(self, word: bytes) -> bytes:
         """A word's ids as packed 32-bit integers."""
         packed = self.kept.get(word)
         if packed is None:
-            ids: list[int] = []
-            for piece in self.shortest_path(word.decode().replace(" ", SPACE)):
-                known = self.ids.get(piece)
-                ids += [known] if known is not None else [self.byte_ids[b] for b in piece.encode()]
-            packed = np.array(ids, dtype=np.int32).tobytes()
+            packed = b"".join([self.packed.get(piece) or self._byte_arcs(piece) for piece in self.shortest_path(word.decode())])
             if len(self.kept) >= KEPT_WORDS:
                 self.kept.clear()
             if len(word) < 64:
@@ -179,8 +199,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = PieceTransducer(shared.value)
         for whole in batches:
-            first = 0
-            for ids in machine.encode(whole.column(at)):
+            column, first = whole.column(at), 0
+            for ids in (part for row in range(0, len(column), 500) for part in machine.encode(column.slice(row, 500))):
                 batch = whole.slice(first, len(ids))
                 first += len(ids)
                 sizes = pc.list_value_length(ids)
