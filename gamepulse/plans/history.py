@@ -41,8 +41,8 @@ def reviews_as_loaded(reviews: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def snapshot_run(table: VersionedTable, reviews: DataFrame, run_at: datetime) -> str:
-    """One history run at ``run_at``: read the current version, snapshot, swap in."""
-    new = snapshot(table.current(), reviews_as_loaded(reviews, run_at), "appid", TRACKED, run_at)
+    """One history run at ``run_at``: read the version before it, snapshot, swap in."""
+    new = snapshot(table.before(run_at),reviews_as_loaded(reviews, run_at), "appid", TRACKED, run_at)
     return table.write(new.select(*HISTORY_COLUMNS), run_at)
 
 

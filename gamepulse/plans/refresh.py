@@ -38,7 +38,19 @@ TABLE_DESCRIPTIONS = {
 }
 DIMENSION_COLUMNS = {
     "game_key": "MD5 of the app id's decimal text.",
+    "appid": "Store app id.",
     "game_name": "Metadata name when present, else the store name.",
+    "steam_name": "Newest store name.",
+    "igdb_id": "Id of the metadata record.",
+    "release_date": "First release, UTC date.",
+    "igdb_rating": "Total rating, 0 to 100.",
+    "igdb_rating_count": "Number of ratings.",
+    "genres": "Genre names.",
+    "developers": "Developing companies.",
+    "publishers": "Publishing companies.",
+    "review_score_desc": "Label of the newest review score.",
+    "total_reviews": "Number of reviews at the newest poll.",
+    "positive_ratio": "Positive reviews in percent.",
     "has_igdb_match": "Whether a metadata record with an id is attached.",
     "updated_at": "Build time of the run.",
 }

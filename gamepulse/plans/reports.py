@@ -355,8 +355,9 @@ def publisher_weekly_momentum(daily: DataFrame, dimension: DataFrame) -> DataFra
     """Week-over-week change of each publisher's summed daily peaks, ranked within the week.
 
     Weeks start on Monday. The change compares with the publisher's previous
-    week that has rows; ``momentum_rank`` orders a week's publishers by that
-    change (largest first, publishers without a change last, then by name).
+    week that has rows, and is NULL if the data cover only a part of either
+    week; ``momentum_rank`` orders a week's publishers by that change (largest
+    first, publishers without a change last, then by name).
     """
     per_pub = (_with_dimension(daily, dimension, "publishers")
                .select("game_key", "peak_players",
@@ -365,8 +366,14 @@ def publisher_weekly_momentum(daily: DataFrame, dimension: DataFrame) -> DataFra
     weekly = per_pub.groupBy("publisher", "week_start").agg(
         F.count_distinct("game_key").alias("games"),
         F.sum("peak_players").alias("peak_sum"))
-    prev = F.lag("peak_sum").over(Window.partitionBy("publisher").orderBy("week_start"))
-    moved = (weekly.withColumn("prev_peak_sum", prev)
-                   .withColumn("change_pct", growth_pct("peak_sum", "prev_peak_sum")))
+    span = daily.agg(F.min("measured_date").alias("_first"), F.max("measured_date").alias("_last"))
+    whole = (F.col("week_start") >= F.col("_first")) & (F.date_add("week_start", 6) <= F.col("_last"))
+    by_week = Window.partitionBy("publisher").orderBy("week_start")
+    # The span of the data is exactly one row.
+    moved = (weekly.join(F.broadcast(span)).withColumn("_whole", whole)
+                   .withColumn("prev_peak_sum", F.lag("peak_sum").over(by_week))
+                   .withColumn("_comparable", F.col("_whole") & F.lag("_whole").over(by_week))
+                   .withColumn("change_pct", F.when(F.col("_comparable"), growth_pct("peak_sum", "prev_peak_sum")))
+                   .drop("_first", "_last", "_whole", "_comparable"))
     week = Window.partitionBy("week_start").orderBy(F.desc_nulls_last("change_pct"), F.asc("publisher"))
     return moved.withColumn("momentum_rank", F.row_number().over(week).cast("int"))

@@ -10,11 +10,14 @@ WITH per_pub AS (
            CAST(sum(peak_players) AS BIGINT) AS peak_sum
     FROM per_pub GROUP BY publisher, week_start
 ), moved AS (
-    SELECT *, lag(peak_sum) OVER (PARTITION BY publisher ORDER BY week_start) AS prev_peak_sum
+    SELECT *, lag(peak_sum) OVER (PARTITION BY publisher ORDER BY week_start) AS prev_peak_sum,
+           lag(week_start) OVER (PARTITION BY publisher ORDER BY week_start) AS prev_week
     FROM weekly
 ), pct AS (
     SELECT *,
            CASE WHEN prev_peak_sum IS NULL OR prev_peak_sum = 0 THEN NULL
+                WHEN prev_week < (SELECT min(measured_date) FROM daily_activity) THEN NULL
+                WHEN week_start + 6 > (SELECT max(measured_date) FROM daily_activity) THEN NULL
                 ELSE CAST(CAST(sign(peak_sum - prev_peak_sum) * sign(prev_peak_sum)
                                * ((abs(peak_sum - prev_peak_sum) * 20000 + abs(prev_peak_sum))
                                   // (2 * abs(prev_peak_sum))) AS DOUBLE) / 100 AS DECIMAL(27, 2))

@@ -37,6 +37,8 @@ def replace_table(df: DataFrame, path: str, description: str = "",
                   columns: dict[str, str] | None = None, partition_by: list[str] | None = None) -> None:
     """Rebuild a table in full, keeping the table and column descriptions."""
     out = with_descriptions(df, columns or {})
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").option("parquet.summary.metadata.level", "NONE")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -99,6 +101,18 @@ class VersionedTable:
         last = self.last_run()
         return self.spark.read.parquet(last[1]) if last else None
 
+    def before(self, run_at: datetime) -> DataFrame | None:
+        """The version that a run at ``run_at`` starts from: that of the newest earlier run.
+
+        A repeated run thus replaces its first try instead of building on it.
+        """
+        at, last = self._micros(run_at), self.last_run()
+        if last is None or last[0] < at:
+            return self.current()
+        row = (self._log().where(F.col("run_us") < at).orderBy(F.desc("run_us"), F.desc("written_at"))
+                   .select("path").first())
+        return self.spark.read.parquet(row["path"]) if row else None
+
     def write(self, df: DataFrame, run_at: datetime) -> str:
         """Write a new version for ``run_at`` and make it current."""
         last = self.last_run()
@@ -189,9 +203,8 @@ class PartitionedTable:
             if survivors is not None and deletes is not None:
                 survivors = survivors.join(deletes, deletes.columns, "left_anti")
             merged = checked if survivors is None else survivors.unionByName(checked, allowMissingColumns=True)
-        # One writer task per touched partition: no small files, and a partition of
-        # these tables is bounded (one row per key and day).
-        (merged.repartition(self.partition_col)
+        # Few files per partition; adaptive execution splits a large one among several tasks.
+        (merged.hint("rebalance", self.partition_col)
                .write.mode("overwrite").options(**writer_opts).partitionBy(self.partition_col).parquet(self.path))
         self._exists = True
         self._schema = _widen(self._schema, merged.schema, self.partition_col)

@@ -37,6 +37,17 @@ def test_history_runs(spark, tmp_path):
         table.write(table.current(), datetime(2024, 1, 2))
 
 
+def test_repeated_run_replaces_its_first_try(spark, tmp_path):
+    """A run repeated with changed input leaves one version per app and start."""
+    table = VersionedTable(spark, str(tmp_path / "repeated"))
+    for day, score in [(1, 1), (2, 2), (2, 3)]:
+        at = datetime(2024, 2, day)
+        cur = spark.createDataFrame([(1, score, "x", 1, 1, 2)], DDL)
+        table.write(snapshot(table.before(at), cur, "appid", TRACKED, at), at)
+    rows = table.current().orderBy("valid_from").collect()
+    assert [(r.valid_from.day, r.review_score, r.valid_to is None) for r in rows] == [(1, 1, False), (2, 3, True)]
+
+
 def test_versions_never_overlap(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "h2"))
     for day, score in [(1, 1), (2, 2), (3, 2), (4, 3)]:

@@ -14,6 +14,16 @@ def test_share_of_the_day(spark):
     assert {(r.appid, r.measured_date.day): r.share for r in found} == {(1, 1): 0.75, (2, 1): 0.25, (1, 2): None}
 
 
+def test_momentum_compares_whole_weeks_only(spark):
+    """Days from Sunday 7 to Monday 22 January 2024: only the weeks of the 8th and 15th are whole."""
+    days = [("k", date(2024, 1, d), 100 if d < 15 else 150) for d in range(7, 23)]
+    daily = spark.createDataFrame(days, "game_key string, measured_date date, peak_players bigint")
+    dimension = spark.createDataFrame([("k", ["P"])], "game_key string, publishers array<string>")
+    found = reports.publisher_weekly_momentum(daily, dimension).orderBy("week_start").collect()
+    assert [(r.week_start.day, r.peak_sum, r.change_pct and float(r.change_pct)) for r in found] == \
+        [(1, 100, None), (8, 700, None), (15, 1050, 50.0), (22, 150, None)]
+
+
 def test_young_cohorts_have_no_retention_yet(spark):
     rows = [(1, 1, 1.0), (1, 9, 1.0), (2, 2, 1.0), (3, 8, 1.0), (3, 9, 1.0)]
     found = {r.cohort_week.day: r for r in reports.game_retention_cohorts(_daily(spark, rows)).collect()}
