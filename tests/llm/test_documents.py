@@ -3,6 +3,7 @@
 import base64
 import collections
 import hashlib
+import itertools
 import math
 import re
 
@@ -121,6 +122,29 @@ def test_language_model_counts_and_base_score(docs):
     assert all(r.score < 0 and r.spelled_score < 0 for r in found)
 
 
+def test_language_model_reads_words_in_order(spark):
+    dice = np.random.default_rng(11)
+    follows = {f"w{i}": [f"w{(3 * i + k) % 40}" for k in range(2)] for i in range(40)}
+    rows = []
+    for i in range(200):
+        text = ["w0"]
+        while len(text) < 50:
+            text.append(str(dice.choice(follows[text[-1]])))
+        rows += [(i, " ".join(text), i < 160), (1000 + i, " ".join(dice.permutation(text)), False)]
+    found = {r.doc_id: r for r in language_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3), F.col("learn")).collect()}
+    assert all(found[i].score > found[1000 + i].score + 10 for i in range(160, 200))
+    assert all(found[i].score > found[i].base_score + 10 for i in range(160, 200))
+
+
+def test_language_model_probabilities_add_up(spark):
+    learnt = [(-1, "known", True)] * 2000
+    every = [" ".join(w) for n in range(8) for w in itertools.product(["known", "new"], repeat=n)]
+    docs = spark.createDataFrame(learnt + [(i, text, False) for i, text in enumerate(every)], "doc_id long, text string, learn boolean")
+    found = language_model.score_texts(docs, F.col("learn")).where("not training").collect()
+    assert 0.97 < sum(10 ** r.score for r in found) < 1.0001
+
+
 def test_toxic_passages_and_scores(spark):
     plain = "the quiet river runs past old stone houses while children carry bread home before dark".split()
     dice = np.random.default_rng(5)
