@@ -145,6 +145,15 @@ def test_language_model_probabilities_add_up(spark):
     assert 0.97 < sum(10 ** r.score for r in found) < 1.0001
 
 
+def test_rare_letters_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_GRAM_SHARE", 0.01)
+    learnt = [f"word{i} " for i in range(800)] + [f"{a}ż{b}" for a in "abcd" for b in "efgh"]
+    rows = [(-1, " ".join(learnt), True), (1, "żżż", False), (2, "ŧŧŧ", False)]
+    found = {r.doc_id: r.spelled_score for r in language_model.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string, learn boolean"), F.col("learn")).collect()}
+    assert found[1] > found[2] + 0.5
+
+
 def test_toxic_passages_and_scores(spark):
     plain = "the quiet river runs past old stone houses while children carry bread home before dark".split()
     dice = np.random.default_rng(5)
