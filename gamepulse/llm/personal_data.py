@@ -26,8 +26,14 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9]){15,}+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WEB_REST = re.compile(r"(?:[^\s/@<>\"']+@)?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]+)?(?:/[^\s<>\"']*)?")
-ACCOUNT_REST = re.compile(r"(?: ?(?:number|no|nr|id)\.?)? ?[:#=]? ?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}|[0-9](?:[ -]?[0-9]){5,33})(?![A-Za-z0-9])",
+ACCOUNT_REST = re.compile(r"(?: ?(?:number|no|nr|id)\.?)? ?[:#=]? ?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}|[0-9](?:[ -]?[0-9]){5,33}(?![A-Za-z0-9]))",
                           re.IGNORECASE)
+# Characters of an account number in international form, by country.
+IBAN_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -57,6 +63,22 @@ def iban(value: str) -> bool:
     return int("".join(str(int(c, 36)) for c in turned)) % 97 == 1
 
 
+def iban_end(text: str, start: int, limit: int) -> int:
+    """Where the account number in international form at ``start`` ends, at most at ``limit``; 0 if there is none.
+
+    The country gives its length; for other countries the longest that passes counts.
+    """
+    places = [place for place in range(start, limit) if text[place] != " "]
+    value = "".join(text[place] for place in places).upper()
+    size = IBAN_SIZES.get(value[:2])
+    for length in [size] if size else range(len(value), 14, -1):
+        if length <= len(value) and value[:length].isascii() and iban(value[:length]):
+            end = places[length - 1] + 1
+            if not (text[end:end + 1].isascii() and text[end:end + 1].isalnum()):
+                return end
+    return 0
+
+
 def find_personal(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(kind index, start, end) of each finding, by kind, then start; positions are code points."""
     found = []
@@ -78,10 +100,16 @@ def find_personal(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int
         else:
             rest = last >= account_end and ACCOUNT_REST.match(text, last + 1)
             if rest:
-                value = rest[1].replace(" ", "").replace("-", "").upper()
-                if value.isdigit() or (value.isascii() and iban(value)):
-                    account_end = rest.end(1)
-                    found.append((5, rest.start(1), account_end))
+                start, end = rest.span(1)
+                # "no" may begin a Norwegian number as well as mean "number".
+                norwegian = text[start - 2:start].upper() == "NO" and iban_end(text, start - 2, end)
+                if norwegian:
+                    start, end = start - 2, norwegian
+                elif not text[start].isdigit():
+                    end = iban_end(text, start, end)
+                if end:
+                    account_end = end
+                    found.append((5, start, end))
     for match in IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in match[0].split(".")):
             found.append((1, match.start(), match.end()))

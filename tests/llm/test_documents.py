@@ -105,6 +105,15 @@ def test_personal_data_by_hand(docs):
     assert masked == ["mail <EMAIL>, host <IP> or 10.0.0.256, card <CARD>, call <PHONE>"]
 
 
+@pytest.mark.parametrize("number", ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947", "mt84malt011000012345mtlcast001s"])
+def test_account_number_inside_a_sentence(number):
+    # Published sample numbers; no such accounts exist.
+    for after in (" for the rent of May and June", " 12 times", ", please", "\nThanks", ""):
+        text = f"Pay to IBAN {number}{after}"
+        found = personal_data.find_personal(text, personal_data._automaton())
+        assert [text[a:b] for kind, a, b in found if personal_data.KINDS[kind] == "account"] == [number]
+
+
 def test_secrets_by_hand(docs):
     row = next(r for r in secret_scan.scan_secrets(docs).collect() if r.doc_id == 10)
     assert [(s.kind, s.value) for s in row.found] == [
