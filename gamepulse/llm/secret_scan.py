@@ -2,7 +2,7 @@
 
 Known shapes are assigned passwords and tokens, access keys and long hex runs.
 Other long strings are read in the encoding their characters suggest (decimal,
-hex, base32 or base64) and put through three tests of randomness: chi-squared
+hex, base32, base36 or base64) and put through three tests of randomness: chi-squared
 uniformity over the encoding's alphabet, the runs test around its middle, and
 the correlation of neighbouring symbols. Fisher's method joins the three
 p-values; within each length class the Benjamini-Hochberg step then decides
@@ -25,7 +25,10 @@ ENCODED = r"[A-Za-z0-9+/_-]{20,}"
 # Alphabets in the order in which they are tried; the first that covers a string names its encoding.
 DECIMAL = "0123456789"
 HEX = "0123456789abcdef"
+UPPER_HEX = "0123456789ABCDEF"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
+UPPER_BASE36 = BASE36.upper()
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
 FALSE_DISCOVERY_RATE = 0.05
@@ -58,8 +61,14 @@ def _two_sided(z: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """p-value of "this string is random in its encoding"; null if it suggests no encoding."""
-    covers = [(r"^[0-9]+$", DECIMAL), (r"^(?=.*[0-9])[0-9a-f]+$", HEX), (r"^(?=.*[2-7])[A-Z2-7]+$", BASE32),
+    """p-value of "this string is random in its encoding"; null if it suggests no encoding.
+
+    Every string with both letters and digits suggests one.
+    """
+    covers = [(r"^[0-9]+$", DECIMAL), (r"^(?=.*[0-9])[0-9a-f]+$", HEX), (r"^(?=.*[0-9])[0-9A-F]+$", UPPER_HEX),
+              (r"^(?=.*[2-7])[A-Z2-7]+$", BASE32), (r"^(?=.*[0-9])(?=.*[a-z])[0-9a-z]+$", BASE36),
+              (r"^(?=.*[0-9])(?=.*[A-Z])[0-9A-Z]+$", UPPER_BASE36),
+              (r"^(?=.*[0-9])(?=.*[a-z])[^A-Z]+$", BASE36 + "+/"), (r"^(?=.*[0-9])(?=.*[A-Z])[^a-z]+$", UPPER_BASE36 + "+/"),
               (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", BASE64)]
     alphabet = F.coalesce(*(F.when(value.rlike(pattern), F.lit(letters)) for pattern, letters in covers))
     size = F.char_length(alphabet).cast("double")

@@ -120,6 +120,19 @@ def test_secrets_by_hand(docs):
         ("assign", "password='hunter22"), ("access", "AKIA" + "Q7" * 8), ("hex", "0f" * 12), ("random", KEY)]
 
 
+def test_random_keys_of_every_alphabet(spark):
+    # Made-up keys, drawn at random for this test.
+    dice = np.random.default_rng(17)
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    digits = "0123456789"
+    alphabets = [digits + "ABCDEF", digits + lower, digits + upper, upper + "234567", digits + lower + "-_", digits + upper + "-_",
+                 digits + lower + upper]
+    keys = ["".join(dice.choice(list(letters), 40)) for letters in alphabets]
+    rows = [(i, f"the key {key} is here") for i, key in enumerate(keys)] + [(99, "the zzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzzz1 is not")]
+    found = {r.doc_id: [s.value for s in r.found] for r in secret_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: [key] for i, key in enumerate(keys)} | {99: []}
+
+
 def test_language_model_counts_and_base_score(docs):
     found = language_model.score_texts(docs, F.coalesce(F.col("doc_id") != 4, F.lit(True))).collect()
     counts = collections.Counter(w for i, t in TEXTS if i != 4 for w in [*words(t), None])
