@@ -10,7 +10,7 @@ sentence, the answer, when the wording differs more.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from gamepulse.llm.storage import stored
 from gamepulse.llm.words import SpanHasher, TextSlice, Words, text_slices, word_spans
 
 TERMS = 1 << 15
-# Unrelated passages need a dimension each; a space holds as many as its passages, up to this many.
-DIMENSIONS = 512
+# Unrelated passages need a dimension each, so items are compared in passes of at most this many passages,
+# each in a space of its own. An item with more passages has a pass, and a space as large, to itself.
+PASS_PASSAGES = 512
 # Windows are two blocks long and start at every block.
 BLOCK_WORDS = 16
 CANDIDATE_COSINE = 0.4
@@ -31,8 +32,6 @@ CANDIDATE_COSINE = 0.4
 LEAST_RARITY = 0.8
 # Words of an item found in order: enough by itself, or enough if the answer is there too.
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
-# Benchmark items compared in one pass, in a space of their own; larger sets take several passes.
-ITEM_BLOCK = 250
 SLICE_BYTES = 1 << 19
 
 IS_MARK = np.zeros(256, dtype=bool)
@@ -97,6 +96,20 @@ class Item:
         self.answer = words.hash[words.start >= cut].tolist() if words else []
 
 
+def passes(items: Iterable[Item]) -> Iterator[list[Item]]:
+    """The items in turn, cut where their passages would outgrow a pass."""
+    some, held = [], 0
+    for item in items:
+        own = len(_passages([item])[0])
+        if some and held + own > PASS_PASSAGES:
+            yield some
+            some, held = [], 0
+        some.append(item)
+        held += own
+    if some:
+        yield some
+
+
 def _passages(items: list[Item]) -> tuple[list[np.ndarray], np.ndarray]:
     """Terms of each window-sized passage, and the item it belongs to."""
     terms, owner = [], []
@@ -177,18 +190,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     seen, texts = document_counts(docs)
     rarity = np.log(1 + (1 + texts) / (1 + seen)).astype(np.float32)
     found = []
-    blocks = max(1, -(-benchmark.count() // ITEM_BLOCK))
-    for number in range(blocks):
-        own = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        items = [item for r in own.collect() if (item := Item(r["item_id"], r["text"])).words]
-        if not items:
-            continue
+    for items in passes(item for r in benchmark.toLocalIterator() if (item := Item(r["item_id"], r["text"])).words):
         terms, owner = _passages(items)
         used = np.unique(np.concatenate(terms))
         rows = spark.createDataFrame(pa.table({
             "term": pa.array([np.searchsorted(used, t).astype(np.int32) for t in terms], pa.list_(pa.int32())),
             "weight": pa.array([rarity[t] for t in terms], pa.list_(pa.float32()))})).coalesce(4)
-        dimensions = min(DIMENSIONS, len(terms), len(used))
+        dimensions = min(len(terms), len(used))
         basis = np.zeros((TERMS, dimensions), dtype=np.float32)
         basis[used] = latent_basis(rows, len(used), dimensions) * rarity[used, None]
         passages = unit_rows(np.stack([basis[t].sum(axis=0) for t in terms]))

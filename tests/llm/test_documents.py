@@ -218,6 +218,17 @@ def test_leaks_verbatim_and_reworded(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
+def test_passes_hold_no_more_passages_than_dimensions(spark):
+    dice = np.random.default_rng(23)
+    items = [(i, " ".join(f"term{k}" for k in dice.integers(0, 3000, 100))) for i in range(250)]
+    cut = list(decontamination.passes(decontamination.Item(*item) for item in items))
+    assert sum(map(len, cut)) == 250 and all(len(decontamination._passages(some)[0]) <= 512 for some in cut)
+    filler = " ".join(f"filler{i}" for i in range(50))
+    docs = spark.createDataFrame([(i, f"{filler} {text} {filler}") for i, text in items], "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(250)]
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence([1, 2, 3, 4, 2], [2, 9, 4, 1, 2]) == 3
 
