@@ -3,7 +3,9 @@
 Benchmark items are cut into passages whose TF-IDF rows span a latent semantic
 space (randomised SVD; document frequencies come from all documents). Every
 document is read in overlapping windows; a window whose cosine with a passage is
-high enough makes the item a candidate. The longest common subsequence of item
+high enough makes the item a candidate. So does a stretch of an item's own length
+with enough of its words, which also finds short items and those made of common
+words, whatever surrounds them. The longest common subsequence of item
 and surrounding text then decides, with a separate look at the item's last
 sentence, the answer, when the wording differs more.
 """
@@ -32,6 +34,8 @@ CANDIDATE_COSINE = 0.4
 LEAST_RARITY = 0.8
 # Words of an item found in order: enough by itself, or enough if the answer is there too.
 COPIED, REWORDED, ANSWERED = 0.8, 0.6, 0.8
+# This share of an item's words, the commonest, is not looked up in documents.
+UNSEARCHED = 0.3
 SLICE_BYTES = 1 << 19
 
 IS_MARK = np.zeros(256, dtype=bool)
@@ -110,6 +114,58 @@ def passes(items: Iterable[Item]) -> Iterator[list[Item]]:
         yield some
 
 
+class WordSearch:
+    """Finds stretches of documents that hold enough of an item's words to be a copy of it.
+
+    A copy has at least ``REWORDED`` of the words, so it has enough of the rarer
+    ones even if all the unsearched common ones are among them.
+    """
+
+    def __init__(self, items: list[Item], rarity: np.ndarray):
+        word, owner, self.needed = [], [], np.zeros(len(items), dtype=np.int64)
+        self.length = np.array([len(item.words) for item in items])
+        for place, item in enumerate(items):
+            own = np.array(item.words, dtype=np.uint64)
+            kinds, times = np.unique(own, return_counts=True)
+            order = np.argsort(rarity[(kinds % np.uint64(TERMS)).astype(np.int64)], kind="stable")
+            left_out = int(np.searchsorted(np.cumsum(times[order]), UNSEARCHED * len(own), "right"))
+            word.append(kinds[order[left_out:]])
+            owner.append(np.full(len(kinds) - left_out, place))
+            self.needed[place] = max(1, int(np.ceil(REWORDED * len(own) - 1e-9)) - int(times[order[:left_out]].sum()))
+        word, owner = np.concatenate(word), np.concatenate(owner)
+        order = np.argsort(word, kind="stable")
+        self.owner = owner[order]
+        self.word, self.first, self.count = np.unique(word[order], return_index=True, return_counts=True)
+
+    def stretches(self, words: Words, first: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, end) of each stretch, two item lengths long."""
+        at = np.minimum(np.searchsorted(self.word, words.hash), len(self.word) - 1)
+        hit = np.flatnonzero(self.word[at] == words.hash)
+        at = at[hit]
+        times = self.count[at]
+        turn = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+        item, hit = self.owner[np.repeat(self.first[at], times) + turn], np.repeat(hit, times)
+        text = words.text[hit]
+        part = (hit - first[text]) // self.length[item]
+        # Parts of different texts are never neighbours.
+        span = len(words.text) + 2
+        key, n = np.unique((item * (int(words.text[-1]) + 1) + text) * span + part, return_counts=True)
+        follows = np.append(np.diff(key) == 1, False)
+        leads = np.append(False, follows[:-1])
+        both = n + np.append(n[1:], 0) * follows
+        item, text = np.divmod(key // span, int(words.text[-1]) + 1)
+        # The last part of a run is covered by the stretch before it.
+        kept = np.flatnonzero((both >= self.needed[item]) & (follows | ~leads))
+        start = first[text] + key % span * self.length[item]
+        yield from zip(text[kept].tolist(), item[kept].tolist(), start[kept].tolist(), (start + 2 * self.length[item])[kept].tolist())
+
+
+def _cosine(item: list[int], words: np.ndarray, rarity: np.ndarray) -> float:
+    """Cosine of the TF-IDF vectors of an item and a stretch of words."""
+    one, two = (np.bincount((np.array(w, dtype=np.uint64) % np.uint64(TERMS)).astype(np.int64), minlength=TERMS) * rarity for w in (item, words))
+    return float(one @ two / max(np.linalg.norm(one) * np.linalg.norm(two), 1e-12))
+
+
 def _passages(items: list[Item]) -> tuple[list[np.ndarray], np.ndarray]:
     """Terms of each window-sized passage, and the item it belongs to."""
     terms, owner = [], []
@@ -123,7 +179,7 @@ def _passages(items: list[Item]) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _leaks(piece: TextSlice, rarity: np.ndarray, basis: np.ndarray, known: np.ndarray, passages: np.ndarray,
-           owner: np.ndarray, items: list[Item]) -> Iterator[tuple[int, int, float, float]]:
+           owner: np.ndarray, items: list[Item], search: WordSearch) -> Iterator[tuple[int, int, float, float]]:
     """(text, item, cosine, share of the item found in order) of each confirmed leak."""
     words = plain_words(piece)
     if not len(words.text):
@@ -159,22 +215,36 @@ def _leaks(piece: TextSlice, rarity: np.ndarray, basis: np.ndarray, known: np.nd
             key = int(text_of[window]), int(owner[p])
             old = best.get(key, (0.0, []))
             best[key] = max(old[0], cosine), [*old[1], window]
+    leaks: dict[tuple[int, int], tuple[float, float]] = {}
     for (text, place), (cosine, windows) in best.items():
-        item, found = items[place], 0.0
+        size = len(items[place].words)
         for window in windows:
+            middle = first[text] + (window - first_block[text]) * BLOCK_WORDS
+            low = max(first[text], middle - size)
+            high = min(first[text] + counts[text], middle + 2 * BLOCK_WORDS + size)
+            found = _share(items[place], words.hash[low:high].tolist())
+            if found > leaks.get((text, place), (0.0, 0.0))[1]:
+                leaks[text, place] = cosine, found
             if found >= COPIED:
                 break
-            middle = first[text] + (window - first_block[text]) * BLOCK_WORDS
-            low = max(first[text], middle - len(item.words))
-            high = min(first[text] + counts[text], middle + 2 * BLOCK_WORDS + len(item.words))
-            nearby = words.hash[low:high].tolist()
-            share = common_subsequence(item.words, nearby) / len(item.words)
-            if share < COPIED and (share < REWORDED or not item.answer or common_subsequence(
-                    item.answer, nearby) < ANSWERED * len(item.answer)):
-                continue
-            found = max(found, share)
-        if found:
-            yield text, item.item_id, cosine, found
+    for text, place, low, high in search.stretches(words, first):
+        old = leaks.get((text, place), (0.0, 0.0))
+        if old[1] < COPIED:
+            nearby = words.hash[low:min(high, first[text] + counts[text])]
+            found = _share(items[place], nearby.tolist())
+            if found > old[1]:
+                leaks[text, place] = max(old[0], _cosine(items[place].words, nearby, rarity)), found
+    for (text, place), (cosine, found) in leaks.items():
+        yield text, items[place].item_id, cosine, found
+
+
+def _share(item: Item, nearby: list[int]) -> float:
+    """Share of an item's words found in order, 0 if too few for a copy."""
+    share = common_subsequence(item.words, nearby) / len(item.words)
+    if share < COPIED and (share < REWORDED or not item.answer or common_subsequence(
+            item.answer, nearby) < ANSWERED * len(item.answer)):
+        return 0.0
+    return share
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -202,7 +272,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         passages = unit_rows(np.stack([basis[t].sum(axis=0) for t in terms]))
         known = np.zeros(TERMS, dtype=bool)
         known[used[rarity[used] >= LEAST_RARITY]] = True
-        shared = spark.sparkContext.broadcast((rarity, basis, known, passages, owner, items))
+        shared = spark.sparkContext.broadcast((rarity, basis, known, passages, owner, items, WordSearch(items, rarity)))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -229,6 +229,17 @@ def test_passes_hold_no_more_passages_than_dimensions(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(250)]
 
 
+def test_short_and_common_items_are_found(spark):
+    items = [(1, "who built the old mill?"), (2, "it was the day that they came to the house and we had all of it for them")]
+    filler = [" ".join(f"rare{i}x{k}" for k in range(60)) for i in range(40)]
+    rows = [(i, f"{filler[i]} {items[i % 2][1]} {filler[i][::-1]}") for i in range(20)] + [(i, filler[i]) for i in range(20, 40)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i % 2 + 1) for i in range(20)]
+    single = decontamination.benchmark_leaks(spark.createDataFrame([(5, items[1][1])], "doc_id long, text string"), benchmark)
+    assert [(r.doc_id, r.item_id) for r in single.collect()] == [(5, 2)]
+
+
 def test_common_subsequence():
     assert decontamination.common_subsequence([1, 2, 3, 4, 2], [2, 9, 4, 1, 2]) == 3
 
