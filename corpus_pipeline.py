@@ -19,24 +19,38 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return scored.where(F.col("quality_score") >= quality.GOOD).drop("quality_score")
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` stored with a key for each row, and the key's column name."""
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+
+
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each class of near duplicates.
 
-    Classes come from five-word shingles at a similarity of 0.8. Documents
-    without an id or without words are kept; of repeated rows one stays.
+    Classes come from five-word shingles at a similarity of 0.8. A document
+    without an id stays only if none in its class has one. Documents without words
+    are kept, but of those that share an id one stays.
     """
-    found = jaccard_join.similar_documents(docs, width=5, percent=80)
-    surplus = found.where("component_id < doc_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    kept = docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
-    single = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    keyed, key = _keyed(docs)
+    found = jaccard_join.similar_documents(keyed.select(F.col(key).alias("doc_id"), "text"), width=5, percent=80)
+    found = found.select(F.col("doc_id").alias(key), "set_id", "component_id")
+    wordless = F.col("set_id").isNull() & F.col("doc_id").isNotNull()
+    group = F.when(wordless, F.struct(F.lit(True).alias("wordless"), F.col("doc_id").cast("long").alias("id"))).otherwise(
+        F.struct(F.lit(False).alias("wordless"), F.col("component_id").alias("id")))
+    first = (keyed.select(key, "doc_id").join(found, key).groupBy(group.alias("class"))
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key].alias(key)))
+    return keyed.join(first.select(key), key, "left_semi").select(docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed, key = _keyed(docs)
+    leaks = decontamination.benchmark_leaks(keyed.select(F.col(key).alias("doc_id"), "text"),
+                                            spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

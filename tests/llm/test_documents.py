@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gamepulse.llm import (decontamination, jaccard_join, language_model, personal_data, quality, secret_scan, sharding,
                            toxicity)
 
@@ -247,3 +248,16 @@ def test_common_subsequence():
 def test_digest_of_known_shapes(spark, sf001):
     row = secret_scan.secret_spans(spark, sf001).where("n_assign + n_access + n_hex = 0").first()
     assert row.base_sha256 == hashlib.sha256(b"").hexdigest()
+
+
+def test_stages_decide_by_row(spark, tmp_path):
+    item = "which river divides the old town of marlow from its northern fields and mills today?"
+    other, third = (" ".join(f"{name}{i}" for i in range(50)) for name in ("other", "third"))
+    rows = [(1, STORY), (2, NEAR), (2, other), (None, third), (None, third), (None, STORY), (3, ""), (3, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_distinct(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, STORY), (2, other), (None, third), (3, ""), (None, None)], key=str)
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"{other} {item}"), (1, third), (None, f"{third} {item}"), (None, other)]
+    kept = corpus_pipeline.drop_leaked(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, third), (None, other)], key=str)
