@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamepulse.llm.byte_pairs import token_digests
+from gamepulse.llm.centroids import clustered_vectors
 from gamepulse.llm.decontamination import leaked_documents
 from gamepulse.llm.exact_topk import nearest_vectors
+from gamepulse.llm.importance import resampled_documents
 from gamepulse.llm.jaccard_join import similar_documents
 from gamepulse.llm.language_model import text_log_probabilities
 from gamepulse.llm.personal_data import personal_spans
@@ -16,8 +19,9 @@ from gamepulse.llm.secret_scan import secret_spans
 from gamepulse.llm.sharding import balanced_shards
 from gamepulse.llm.toxicity import document_toxicity
 
-__all__ = ["document_quality", "document_shards", "document_toxicity", "encoded_documents", "leaked_documents",
-           "nearest_vectors", "near_copies", "personal_spans", "secret_spans", "text_log_probabilities"]
+__all__ = ["clustered_vectors", "document_quality", "document_shards", "document_toxicity", "encoded_documents",
+           "leaked_documents", "nearest_vectors", "near_copies", "personal_spans", "resampled_documents", "secret_spans",
+           "text_log_probabilities", "token_digests"]
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
