@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from gamepulse.llm.words import text_slices
 
 # Kept per Python worker; beyond that the memory starts afresh.
-KEPT_PIECES = 300_000
-KEPT_STATES = 250_000
-KEPT_PAIRS = 300_000
+KEPT_PIECES = 200_000
+KEPT_STATES = 120_000
+KEPT_PAIRS = 200_000
 
 # Later than any merge, and no token.
 NEVER = 1 << 60
@@ -102,11 +102,69 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return at[start]
 
 
-class BytePairTransducer:
-    """Compiled merges: bytes to token ids and back.
+class TokenTexts:
+    """The bytes behind token ids.
 
     ``ranks`` holds a token and its rank, which is also its id, in each line:
-    the token in base64, then the rank. All single bytes must be tokens.
+    the token in base64, then the rank.
+    """
+
+    def __init__(self, ranks: bytes):
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+        self.texts = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
+            self.texts[rank] = token
+        self.tokens = pa.array(self.texts, pa.large_binary())
+        self.moves = token_moves(self.texts)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; null for null. Bytes that spell no character become U+FFFD."""
+        flat = ids.flatten()
+        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+        ends, data = joined_bytes(self.tokens.take(flat))
+        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[bounds]), pa.py_buffer(data)])
+        if self._all_complete(flat.to_numpy(), bounds):
+            texts = texts.cast(pa.string())
+        else:
+            texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
+
+    def _all_complete(self, ids: np.ndarray, bounds: np.ndarray) -> bool:
+        """Whether each text's tokens end with a complete character and break none."""
+        done = 0
+        for at in np.flatnonzero(self.moves[0][ids]).tolist():
+            if at < done:
+                continue
+            done, state = at, 0
+            stop = bounds[np.searchsorted(bounds, at, "right")]
+            while done < stop:
+                state = self.moves[state, ids[done]]
+                done += 1
+                if state in (0, BROKEN):
+                    break
+            if state:
+                return False
+        return True
+
+    def stream(self, ids: Iterable[int]) -> Iterator[str]:
+        """Text as the ids come in: each part as soon as its characters are complete."""
+        state, held = 0, b""
+        for token in ids:
+            held += self.texts[token]
+            state = int(self.moves[state, token])
+            if state == BROKEN:
+                state, open_bytes = unfinished(held)
+                ready, held = held[:len(held) - open_bytes], held[len(held) - open_bytes:]
+                yield ready.decode("utf-8", "replace")
+            elif state == 0 and held:
+                yield held.decode()
+                held = b""
+        if held:
+            yield held.decode("utf-8", "replace")
+
+
+class BytePairTransducer(TokenTexts):
+    """Merges compiled for encoding; all single bytes must be tokens.
 
     A state holds all open paths through one position: of each, the ids of its
     tokens from the last emitted one on, and the node that the bytes of its next
@@ -114,23 +172,19 @@ class BytePairTransducer:
     """
 
     def __init__(self, ranks: bytes):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
+        super().__init__(ranks)
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
             raise ValueError("some single bytes are no tokens")
-        tokens = [b""] * (max(self.ranks.values()) + 1)
         # Nodes spell the front parts of tokens: arcs[node << 8 | byte] is the next node.
         self.arcs: dict[int, int] = {}
         ends = {}
         for token, rank in self.ranks.items():
-            tokens[rank], node = token, 0
+            node = 0
             for byte in token:
                 node = self.arcs.setdefault(node << 8 | byte, len(self.arcs) + 1)
             ends[node] = rank
         self.token_at = [ends.get(node, NONE) for node in range(len(self.arcs) + 1)]
-        self.texts = tokens
-        self.tokens = pa.array(tokens, pa.large_binary())
-        self.packed = [np.int32(rank).tobytes() for rank in range(len(tokens))]
-        self.moves = token_moves(tokens)
+        self.packed = [np.int32(rank).tobytes() for rank in range(len(self.texts))]
         self.edges: tuple[dict, dict] = {}, {}
         self.apart: dict[int, bool] = {}
         self.pieces: dict[bytes, bytes] = {}
@@ -199,7 +253,11 @@ class BytePairTransducer:
     def _step(self, state: int, byte: int) -> tuple[int, bytes]:
         """The state after one more byte, and the ids that are certain by then."""
         arcs, before = self.arcs, self.states[state]
-        paths = [(path, arcs[node << 8 | byte]) for path, node in before if node << 8 | byte in arcs]
+        paths = []
+        for path, node in before:
+            node = arcs.get(node << 8 | byte)
+            if node:
+                paths.append((path, node))
         if state:
             paths.append((self._complete(before), arcs[byte]))
         first, certain, shared = paths[0][0], b"", 1
@@ -247,51 +305,6 @@ class BytePairTransducer:
             bounds = ends[np.searchsorted(start, part.offsets)] // 4
             yield pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids; null for null. Bytes that spell no character become U+FFFD."""
-        flat = ids.flatten()
-        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
-        ends, data = joined_bytes(self.tokens.take(flat))
-        texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends[bounds]), pa.py_buffer(data)])
-        if self._all_complete(flat.to_numpy(), bounds):
-            texts = texts.cast(pa.string())
-        else:
-            texts = pa.array([text.decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
-        return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.string()))
-
-    def _all_complete(self, ids: np.ndarray, bounds: np.ndarray) -> bool:
-        """Whether each text's tokens end with a complete character and break none."""
-        done = 0
-        for at in np.flatnonzero(self.moves[0][ids]).tolist():
-            if at < done:
-                continue
-            done, state = at, 0
-            stop = bounds[np.searchsorted(bounds, at, "right")]
-            while done < stop:
-                state = self.moves[state, ids[done]]
-                done += 1
-                if state in (0, BROKEN):
-                    break
-            if state:
-                return False
-        return True
-
-    def stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text as the ids come in: each part as soon as its characters are complete."""
-        state, held = 0, b""
-        for token in ids:
-            held += self.texts[token]
-            state = int(self.moves[state, token])
-            if state == BROKEN:
-                state, open_bytes = unfinished(held)
-                ready, held = held[:len(held) - open_bytes], held[len(held) - open_bytes:]
-                yield ready.decode("utf-8", "replace")
-            elif state == 0 and held:
-                yield held.decode()
-                held = b""
-        if held:
-            yield held.decode("utf-8", "replace")
-
 
 # States of the UTF-8 machine: 0 between characters, 1 to 3 with so many bytes to come, 4 to 7
 # after the first bytes E0, ED, F0 and F4, which restrict the second, and BROKEN.
@@ -340,19 +353,19 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def compiled(ranks: bytes) -> BytePairTransducer:
+def compiled(kind: type[TokenTexts], ranks: bytes) -> TokenTexts:
     """A worker's machine, which keeps the states built so far from task to task."""
-    return BytePairTransducer(ranks)
+    return kind(ranks)
 
 
-def _with_column(df: DataFrame, source: str, ranks: bytes, name: str, kind: str, convert) -> DataFrame:
+def _with_column(df: DataFrame, source: str, ranks: bytes, name: str, kind: str, machine_kind, convert) -> DataFrame:
     """``df`` with a column more, replaced if present: what ``convert(machine, column)`` yields, part by part."""
     rest = df.drop(name)
     at = rest.columns.index(source)
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = compiled(shared.value)
+        machine = compiled(machine_kind, shared.value)
         for whole in batches:
             first = 0
             for found in convert(machine, whole.column(at)):
@@ -372,7 +385,7 @@ def _encoded(machine: BytePairTransducer, texts: pa.Array) -> Iterator[pa.ListAr
         yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=absent)
 
 
-def _decoded(machine: BytePairTransducer, ids: pa.ListArray) -> Iterator[pa.Array]:
+def _decoded(machine: TokenTexts, ids: pa.ListArray) -> Iterator[pa.Array]:
     for first in range(0, len(ids), 500):
         yield machine.decode(ids.slice(first, 500))
 
@@ -384,12 +397,12 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
     added after version 16 count as letters or numbers if the regex library
     knows them.
     """
-    return _with_column(docs, "text", ranks, "ids", "array<int>", _encoded)
+    return _with_column(docs, "text", ranks, "ids", "array<int>", BytePairTransducer, _encoded)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``encoded`` with the column decoded, replaced if present: the text that ``ids`` spell; null for null."""
-    return _with_column(encoded, "ids", ranks, "decoded", "string", _decoded)
+    return _with_column(encoded, "ids", ranks, "decoded", "string", TokenTexts, _decoded)
 
 
 def token_digests(spark, tables_dir: str) -> DataFrame:
