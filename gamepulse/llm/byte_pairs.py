@@ -15,6 +15,7 @@ by token, so a stream of tokens gives text as soon as characters are complete.
 from __future__ import annotations
 
 import base64
+import gc
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -366,12 +367,17 @@ def _with_column(df: DataFrame, source: str, ranks: bytes, name: str, kind: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = compiled(machine_kind, shared.value)
-        for whole in batches:
-            first = 0
-            for found in convert(machine, whole.column(at)):
-                batch = whole.slice(first, len(found))
-                first += len(found)
-                yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, name])
+        # A machine's tables are large and free of cycles: searching them for cycles took a quarter of the time.
+        gc.disable()
+        try:
+            for whole in batches:
+                first = 0
+                for found in convert(machine, whole.column(at)):
+                    batch = whole.slice(first, len(found))
+                    first += len(found)
+                    yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, name])
+        finally:
+            gc.enable()
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in rest.schema]
     return rest.mapInArrow(run, ", ".join([*fields, f"{name} {kind}"]))
