@@ -12,7 +12,6 @@ from a lost state rebuilds the gold tables.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -24,6 +23,7 @@ from gamepulse.operators.quality import CoverageError, enforce
 from gamepulse.plans import gold, history, incremental, monitoring
 from gamepulse.plans.model import Model
 from gamepulse.sources.bronze import Tables
+from gamepulse.sources.lock import RunLock
 from gamepulse.sources.tables import replace_table, save_view
 
 TABLE_DESCRIPTIONS = {
@@ -56,36 +56,6 @@ DIMENSION_COLUMNS = {
 }
 
 
-class RunLock:
-    """Advisory single-writer lock: an append-only log of run starts and ends."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.path = f"{root.rstrip('/')}/_writer_log"
-        self.run_id = uuid.uuid4().hex
-
-    def _append(self, event: str) -> None:
-        self.spark.createDataFrame([(self.run_id, event)], "run_id string, event string") \
-            .withColumn("at", F.current_timestamp()).coalesce(1) \
-            .write.mode("append").parquet(self.path)
-
-    def __enter__(self):
-        try:
-            log = self.spark.read.parquet(self.path)
-            open_runs = (log.groupBy("run_id").agg(F.count_if(F.col("event") == "end").alias("ends"))
-                            .where(F.col("ends") == 0).count())
-        except Exception:
-            open_runs = 0
-        if open_runs:
-            raise RuntimeError(f"another run holds {self.path}; one writer at a time")
-        self._append("start")
-        return self
-
-    def __exit__(self, *exc):
-        self._append("end")
-        return False
-
-
 def _store(spark: SparkSession, df: DataFrame, path: str, name: str,
            partition_by: list[str] | None = None, columns: dict[str, str] | None = None) -> DataFrame:
     replace_table(df, path, TABLE_DESCRIPTIONS.get(name, ""), columns, partition_by)
