@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import surrogate_key, timestamp_literal
@@ -68,3 +68,21 @@ def snapshot(history: DataFrame | None, current: DataFrame, key: str, tracked: S
     started = open_versions(joined.where(has_new & ~unchanged).select("_n.*"), key, at)
     return (closed.select(*ordered).unionByName(kept.select(*ordered))
                   .unionByName(ended.select(*ordered)).unionByName(started.select(*ordered)))
+
+
+def versions(states: DataFrame, key: str, at: str, tracked: Sequence[str]) -> DataFrame:
+    """Type 2 versions of a whole history at once: the states that differ from the key's previous one.
+
+    ``states`` has one row per key and time ``at``. A state opens a version if it
+    is the key's first or differs NULL-safely in a tracked column; the version's
+    other values are that state's. Adds ``version`` (from 1), ``valid_from`` and
+    ``valid_to`` (the next version's start, NULL on the last).
+    """
+    in_order = Window.partitionBy(key).orderBy(at)
+    now = F.struct(*tracked)
+    opened = (states.withColumn("_before", F.lag(now).over(in_order)).withColumn("_now", now)
+                    .where(~F.col("_before").eqNullSafe(F.col("_now"))).drop("_before", "_now"))
+    opening = Window.partitionBy(key).orderBy("valid_from")
+    return (opened.withColumnRenamed(at, "valid_from")
+                  .withColumn("version", F.row_number().over(opening))
+                  .withColumn("valid_to", F.lead("valid_from").over(opening)))

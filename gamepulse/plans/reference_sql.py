@@ -41,6 +41,10 @@ DEPENDS_ON: dict[str, list[str]] = {
     "coverage_gate": ["hourly_activity"],
     "table_high_water_marks": ["hourly_readings", "hourly_activity", "daily_activity"],
     "review_label_changes": ["review_history"],
+    "label_change_impact": ["review_label_changes", "daily_activity"],
+    "players_by_reputation": ["review_history", "hourly_activity"],
+    "genre_weekly_share": ["daily_activity", "game_dimension"],
+    "restated_days": ["game_dimension"],
     "review_velocity": ["daily_activity"],
     "publisher_weekly_momentum": ["daily_activity", "game_dimension"],
     "game_retention_cohorts": ["daily_activity"],
