@@ -165,7 +165,8 @@ def update_activity(store: TableSet, readings: Change, members: DataFrame | None
     return hourly, _update(store, "daily_activity", summary, gold.DAILY_ACTIVITY_KEY, hourly.dates)
 
 
-def _run(store: TableSet, run_at: datetime, take_in: Callable[[], tuple[Change, Change]]) -> DataFrame:
+def _run(store: TableSet, run_at: datetime, take_in: Callable[[], tuple[Change, Change]],
+         before_publishing: Callable[[], None] = lambda: None) -> DataFrame:
     """Apply changes of readings and games, pass them on to gold and publish; returns the counts per table."""
     before = {name: store.rows(name) for name in REPORTED}
     readings, games = take_in()
@@ -174,6 +175,7 @@ def _run(store: TableSet, run_at: datetime, take_in: Callable[[], tuple[Change,
         members = games.keys.where(F.col("change") != "changed").select("appid", (F.col("change") == "inserted").alias("entered"))
     hourly, daily = update_activity(store, readings, members)
     changes = dict(zip(REPORTED, (readings, games, hourly, daily)))
+    before_publishing()
     if any(changes.values()) or store.taken_in is None or _micros(run_at) > store.taken_in:
         store.publish(run_at)
     rows = [(name, before[name], store.rows(name), c.inserted, c.changed, c.removed) for name, c in changes.items()]
@@ -185,25 +187,33 @@ def _micros(at: datetime) -> int:
     return round((at if at.tzinfo else at.replace(tzinfo=timezone.utc)).timestamp() * 1_000_000)
 
 
-def scheduled_run(store: TableSet, bronze: Tables, run_at: datetime, least_hours: int = 20) -> DataFrame:
+def newly_loaded(store: TableSet, df: DataFrame, run_at: datetime) -> DataFrame:
+    """Bronze rows loaded since the store's last run and before ``run_at``."""
+    new = df.where(F.col("_loaded_at") < timestamp_literal(run_at))
+    return new if store.taken_in is None else new.where(F.col("_loaded_at") >= F.timestamp_micros(F.lit(store.taken_in)))
+
+
+def scheduled_run(store: TableSet, bronze: Tables, run_at: datetime, least_hours: int = 20,
+                  before_publishing: Callable[[], None] = lambda: None) -> DataFrame:
     """Take in the rows loaded since the last run and before ``run_at``.
 
+    ``before_publishing`` sees the new tables in ``store`` while all others still
+    see the old ones; if it raises, nothing changes.
     Returns one row per table: its rows before and after, and how many were
     inserted, changed and removed. Raises CoverageError, with the tables already
     published, if the last 24 hours hold fewer than ``least_hours`` distinct hours.
     """
     with store.writing():
-        since = store.taken_in
-        if since is not None and _micros(run_at) < since:
+        if store.taken_in is not None and _micros(run_at) < store.taken_in:
             raise ValueError(f"run time {run_at} is earlier than the last run")
 
         def loaded(df: DataFrame) -> DataFrame:
-            new = df.where(F.col("_loaded_at") < timestamp_literal(run_at))
-            return new if since is None else new.where(F.col("_loaded_at") >= F.timestamp_micros(F.lit(since)))
+            return newly_loaded(store, df, run_at)
 
         report = _run(store, run_at, lambda: (
             update_readings(store, loaded(bronze.readings())),
-            update_dimension(store, loaded(bronze.catalog()), loaded(bronze.metadata()), loaded(bronze.reviews()), run_at)))
+            update_dimension(store, loaded(bronze.catalog()), loaded(bronze.metadata()), loaded(bronze.reviews()), run_at)),
+            before_publishing)
         recent = store.read("hourly_activity", [run_at.date() - timedelta(days=back) for back in (0, 1)])
         gate = monitoring.coverage_gate(recent, run_at, least_hours).first()
     enforce(gate)

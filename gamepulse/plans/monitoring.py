@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -116,3 +116,31 @@ def bronze_row_counts(spark: SparkSession, bronze_dir: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def source_field_changes(sources: dict[str, DataFrame]) -> DataFrame:
+    """Fields that a source began or ceased to fill from one landing day to the next.
+
+    A value is filled unless it is NULL, an empty text or an empty list. One pass
+    per source counts the filled values of all fields by day.
+    """
+    parts = []
+    for name, rows in sources.items():
+        fields = [f for f in rows.schema if f.name not in ("dt", "hour", "_source_file", "_loaded_at")]
+        counts = []
+        for f in fields:
+            empty = {"string": F.col(f.name) == "", "array": F.size(f.name) == 0}.get(f.dataType.typeName(), F.lit(False))
+            counts.append(F.count_if(F.col(f.name).isNotNull() & ~empty).alias(f.name))
+        per_day = rows.groupBy("dt").agg(F.count("*").alias("_rows"), *counts)
+        listed = F.explode(F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).alias("filled")) for f in fields]))
+        parts.append(per_day.select(F.lit(name).alias("source"), "dt", F.col("_rows").alias("row_count"), listed.alias("field"))
+                            .select("source", "dt", "row_count", "field.*"))
+    days = parts[0]
+    for part in parts[1:]:
+        days = days.unionByName(part)
+    by_day = Window.partitionBy("source", "column_name").orderBy("dt")
+    change = (F.when((F.col("filled") > 0) & (F.col("before") == 0), "appeared")
+               .when((F.col("filled") == 0) & (F.col("before") > 0), "vanished"))
+    return (days.withColumn("before", F.lag("filled").over(by_day)).withColumn("previous_dt", F.lag("dt").over(by_day))
+                .withColumn("change", change).where(F.col("change").isNotNull())
+                .select("source", "column_name", "dt", "previous_dt", "change", "row_count", "filled"))
