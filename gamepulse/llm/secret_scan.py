@@ -12,6 +12,8 @@ functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,11 @@ def _two_sided(z: Column) -> Column:
     return 2 / (1 + F.exp(1.5976 * F.abs(z) + 0.07056 * F.pow(F.abs(z), 3)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often and deep ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def randomness(value: Column) -> Column:
     """p-value of "this string is random in its encoding"; null if it suggests no encoding.
 
@@ -71,13 +78,17 @@ def randomness(value: Column) -> Column:
               (r"^(?=.*[0-9])(?=.*[a-z])[^A-Z]+$", BASE36 + "+/"), (r"^(?=.*[0-9])(?=.*[A-Z])[^a-z]+$", UPPER_BASE36 + "+/"),
               (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", BASE64)]
     alphabet = F.coalesce(*(F.when(value.rlike(pattern), F.lit(letters)) for pattern, letters in covers))
-    size = F.char_length(alphabet).cast("double")
-    symbols = F.transform(F.split(F.translate(value, "-_", "+/"), ""),
-                          lambda c: F.call_function("instr", alphabet, c).cast("double") - 1)
-    count = F.char_length(value).cast("double")
-    zero = F.lit(0.0)
-    same = F.aggregate(F.array_distinct(symbols), zero,
-                       lambda total, s: total + F.pow(F.size(F.filter(symbols, lambda x: x == s)), 2.0))
+    plain = F.translate(value, "-_", "+/")
+    return _once(F.struct(alphabet.alias("letters"), plain.alias("text")), lambda s: _once(
+        F.transform(F.split(s["text"], ""), lambda c: F.call_function("instr", s["letters"], c).cast("double") - 1),
+        lambda symbols: _joint_p(s["text"], s["letters"], symbols)))
+
+
+def _joint_p(text: Column, letters: Column, symbols: Column) -> Column:
+    """Fisher's joint p-value of the three tests; ``symbols`` are the text's places in the alphabet ``letters``."""
+    size, count, zero = F.char_length(letters).cast("double"), F.char_length(text).cast("double"), F.lit(0.0)
+    same = F.aggregate(F.split(letters, ""), zero, lambda total, letter: total + F.pow(
+        count - F.char_length(F.replace(text, letter, F.lit(""))), 2.0))
     uniform = (same * size / count - count - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / count))
     middle = (size - 1) / 2
     pairs = F.zip_with(F.slice(symbols, 1, F.size(symbols) - 1), F.slice(symbols, 2, F.size(symbols)),
@@ -87,8 +98,8 @@ def randomness(value: Column) -> Column:
     variance = (size * size - 1) / 12
     products = F.aggregate(pairs, zero, lambda n, p: n + (p["a"] - middle) * (p["b"] - middle))
     serial = products / (variance * F.sqrt(count - 1))
-    half = -(F.log(_two_sided(uniform)) + F.log(_two_sided(runs)) + F.log(_two_sided(serial)))
-    return F.exp(-half) * (1 + half + half * half / 2)
+    return _once(-(F.log(_two_sided(uniform)) + F.log(_two_sided(runs)) + F.log(_two_sided(serial))),
+                 lambda half: F.exp(-half) * (1 + half + half * half / 2))
 
 
 def _step(p: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import re
+import time
 
 import numpy as np
 import pytest
@@ -115,6 +116,16 @@ def test_account_number_inside_a_sentence(number):
         assert [text[a:b] for kind, a, b in found if personal_data.KINDS[kind] == "account"] == [number]
 
 
+def test_long_encoded_strings_take_linear_time(spark):
+    """A page with an embedded image: a million characters of base64 made from digests."""
+    blob = base64.b64encode(b"".join(hashlib.sha256(b"%d" % i).digest() for i in range(24_000))).decode().rstrip("=")
+    table = spark.createDataFrame([(1, f"image {blob} end")], "doc_id long, text string")
+    started = time.monotonic()
+    row = secret_scan.scan_secrets(table).first()
+    assert [(s.kind, s.start, s.end) for s in row.found] == [("random", 6, 6 + len(blob))]
+    assert time.monotonic() - started < 60
+
+
 def test_secrets_by_hand(docs):
     row = next(r for r in secret_scan.scan_secrets(docs).collect() if r.doc_id == 10)
     assert [(s.kind, s.value) for s in row.found] == [
