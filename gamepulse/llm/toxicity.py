@@ -56,24 +56,24 @@ def maximal_segments(places: np.ndarray, gains: np.ndarray, cost: float) -> list
     """All maximal scoring segments, given the scoring words; every other word costs ``cost``.
 
     Ruzzo and Tompa's scan: each scoring word opens a segment, which joins
-    earlier ones as long as that raises the total.
+    earlier ones as long as that raises the total. A segment remembers the last
+    one before it that starts from a lower total, so those between are passed
+    over at once and the time is linear in the scoring words.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total, at = 0.0, 0
     for place, gain in zip(places.tolist(), gains.tolist()):
         before = total - cost * (place - at)
         total, at = before + gain, place + 1
-        first, low = place, before
-        while found:
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= low:
-                k -= 1
-            if k < 0 or found[k][3] >= total:
-                break
-            first, low = found[k][0], found[k][2]
-            del found[k:]
-        found.append((first, at, low, total))
-    return [Segment(first, last, high - low) for first, last, low, high in found]
+        first, low, lower = place, before, len(found) - 1
+        while lower >= 0 and found[lower][2] >= low:
+            lower = found[lower][4]
+        while lower >= 0 and found[lower][3] < total:
+            first, _, low, _, below = found[lower]
+            del found[lower:]
+            lower = below
+        found.append((first, at, low, total, lower))
+    return [Segment(first, last, high - low) for first, last, low, high, _ in found]
 
 
 class ToxicityModel(NamedTuple):

@@ -188,6 +188,28 @@ def test_rare_letters_are_learnt(spark, monkeypatch):
     assert found[1] > found[2] + 0.5
 
 
+def best_first(scores, start, stop):
+    """Maximal segments by definition: the best one, then the same to its left and right."""
+    found = [(sum(scores[i:j]), i - j, i, j) for i in range(start, stop) for j in range(i + 1, stop + 1)]
+    if not found or max(found)[0] <= 0:
+        return []
+    _, _, i, j = max(found)
+    return [*best_first(scores, start, i), (i, j), *best_first(scores, j, stop)]
+
+
+def test_segments_equal_their_definition_in_linear_time():
+    dice = np.random.default_rng(6)
+    for _ in range(150):
+        scores = np.where(dice.random(24) < 0.5, dice.uniform(0.1, 4, 24), -1.0)
+        hits = np.flatnonzero(scores > 0)
+        found = toxicity.maximal_segments(hits, scores[hits], 1.0)
+        assert [(s.first, s.last) for s in found] == best_first(scores.tolist(), 0, 24)
+    # Falling totals: every segment starts lower than all before it, and none joins.
+    started = time.monotonic()
+    assert len(toxicity.maximal_segments(np.arange(0, 900_000, 3), np.full(300_000, 1.0), 1.0)) == 300_000
+    assert time.monotonic() - started < 20
+
+
 def test_toxic_passages_and_scores(spark):
     plain = "the quiet river runs past old stone houses while children carry bread home before dark".split()
     dice = np.random.default_rng(5)
