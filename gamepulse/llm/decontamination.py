@@ -1,7 +1,7 @@
 """Benchmark passages in documents, verbatim or reworded.
 
-Benchmark items are cut into passages whose TF-IDF rows span a latent semantic
-space (randomised SVD; document frequencies come from all documents). Every
+Benchmark items are cut into passages whose TF-IDF rows give a latent semantic
+space of fixed size (randomised SVD; document frequencies come from all documents). Every
 document is read in overlapping windows; a window whose cosine with a passage is
 high enough makes the item a candidate. So does a stretch of an item's own length
 with enough of its words, which also finds short items and those made of common
@@ -24,12 +24,15 @@ from gamepulse.llm.storage import stored
 from gamepulse.llm.words import SpanHasher, TextSlice, Words, text_slices, word_spans
 
 TERMS = 1 << 15
-# Unrelated passages need a dimension each, so items are compared in passes of at most this many passages,
-# each in a space of its own. An item with more passages has a pass, and a space as large, to itself.
-PASS_PASSAGES = 512
+# The latent space has this many dimensions, however many passages span it.
+DIMENSIONS = 256
+# Items are compared in passes over the documents, each of about this many passages. An item with more has a pass to itself.
+PASS_PASSAGES = 8192
 # Windows are two blocks long and start at every block.
 BLOCK_WORDS = 16
-CANDIDATE_COSINE = 0.4
+CANDIDATE_COSINE = 0.5
+# Windows with less than this part of their length inside the space have little to do with any passage.
+LEAST_INSIDE = 0.4
 # Terms in nearly all documents (four fifths) don't move a window.
 LEAST_RARITY = 0.8
 # Words of an item found in order: enough by itself, or enough if the answer is there too.
@@ -205,11 +208,12 @@ def _leaks(piece: TextSlice, rarity: np.ndarray, basis: np.ndarray, known: np.nd
     after = np.minimum(np.arange(total) + 1, total - 1)
     vectors = vectors + vectors[after] * follows[:, None]
     length = np.sqrt(weight + weight[after] * follows)
-    rows = np.flatnonzero(np.linalg.norm(vectors, axis=1) >= CANDIDATE_COSINE * length)
+    inside = np.linalg.norm(vectors, axis=1)
+    rows = np.flatnonzero((inside >= LEAST_INSIDE * length) & (inside > 0))
     best: dict[tuple[int, int], tuple[float, list[int]]] = {}
     for start in range(0, len(rows), 4096):
         some = rows[start:start + 4096]
-        cosines = (vectors[some] / length[some, None]) @ passages.T
+        cosines = (vectors[some] / inside[some, None]) @ passages.T
         for r, p in zip(*np.nonzero(cosines >= CANDIDATE_COSINE)):
             window, cosine = int(some[r]), float(cosines[r, p])
             key = int(text_of[window]), int(owner[p])
@@ -266,7 +270,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         rows = spark.createDataFrame(pa.table({
             "term": pa.array([np.searchsorted(used, t).astype(np.int32) for t in terms], pa.list_(pa.int32())),
             "weight": pa.array([rarity[t] for t in terms], pa.list_(pa.float32()))})).coalesce(4)
-        dimensions = min(len(terms), len(used))
+        dimensions = min(len(terms), len(used), DIMENSIONS)
         basis = np.zeros((TERMS, dimensions), dtype=np.float32)
         basis[used] = latent_basis(rows, len(used), dimensions) * rarity[used, None]
         passages = unit_rows(np.stack([basis[t].sum(axis=0) for t in terms]))

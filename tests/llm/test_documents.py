@@ -252,11 +252,27 @@ def test_leaks_verbatim_and_reworded(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 7), (2, 7)]
 
 
-def test_passes_hold_no_more_passages_than_dimensions(spark):
+def test_reworded_leaks_match_all_pairs(spark):
+    dice = np.random.default_rng(31)
+    items = [[f"term{k}" for k in dice.integers(0, 900, 40)] for _ in range(30)]
+    texts = [[word if dice.random() > share else f"other{dice.integers(900)}" for word in items[i % 30]]
+             for i, share in enumerate(np.linspace(0, 0.5, 120))]
+    benchmark = [(i, " ".join(words)) for i, words in enumerate(items)]
+    docs = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    expected = sorted((doc_id, item_id) for doc_id, text in docs for item_id, item in benchmark if decontamination._share(
+        decontamination.Item(item_id, item), decontamination.Item(doc_id, text).words))
+    found = decontamination.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert 30 < len(expected) < 120
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == expected
+
+
+def test_more_passages_than_dimensions(spark):
     dice = np.random.default_rng(23)
     items = [(i, " ".join(f"term{k}" for k in dice.integers(0, 3000, 100))) for i in range(250)]
-    cut = list(decontamination.passes(decontamination.Item(*item) for item in items))
-    assert sum(map(len, cut)) == 250 and all(len(decontamination._passages(some)[0]) <= 512 for some in cut)
+    cut = list(decontamination.passes(decontamination.Item(*item) for item in items * 8))
+    assert len(cut) > 1 and sum(map(len, cut)) == 2000
+    assert all(len(decontamination._passages(some)[0]) <= decontamination.PASS_PASSAGES for some in cut)
     filler = " ".join(f"filler{i}" for i in range(50))
     docs = spark.createDataFrame([(i, f"{filler} {text} {filler}") for i, text in items], "doc_id long, text string")
     found = decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
