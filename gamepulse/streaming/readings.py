@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.functions import timestamp_literal, utc_date
@@ -53,15 +53,29 @@ def daily_peaks(hourly: DataFrame) -> DataFrame:
 def trailing_coverage(hourly: DataFrame, window_hours: int = 24, min_hours: int = 20) -> DataFrame:
     """Per window end E: distinct hours and apps with E - window <= hour < E.
 
-    Each app-hour belongs to the ``window_hours`` windows ending in the hours
-    after it; windows with no rows are not produced here.
+    An app counts from its first reading until a window's length after the last
+    one before a longer gap, so only these starts and ends are summed up. Windows
+    with no rows are not produced here.
     """
-    ends = F.transform(F.sequence(F.lit(1), F.lit(window_hours)),
-                       lambda i: F.col("measured_at_hour") + F.make_dt_interval(hours=i))
-    per_window = hourly.select("appid", "measured_at_hour", F.explode(ends).alias("window_end"))
-    return (per_window.groupBy("window_end").agg(
-                F.count_distinct("measured_at_hour").alias("hours_loaded"),
-                F.count_distinct("appid").alias("games"))
+    span, hour = F.make_dt_interval(hours=F.lit(window_hours)), F.col("measured_at_hour")
+    of_app = Window.partitionBy("appid").orderBy("measured_at_hour")
+    stays = (hourly.select("appid", "measured_at_hour")
+                   .withColumns({"before": F.lag(hour).over(of_app), "after": F.lead(hour).over(of_app)})
+                   .select("appid", hour.alias("first"), (hour + span).alias("last"),
+                           (F.col("before").isNull() | (hour > F.col("before") + span)).alias("starts"),
+                           (F.col("after").isNull() | (F.col("after") > hour + span)).alias("stops")))
+    known = F.col("appid").isNotNull()
+    starts = stays.groupBy(F.col("first").alias("at")).agg(
+        F.count_if(F.col("starts") & known).alias("change"))
+    stops = stays.where(F.col("stops") & known).groupBy(F.col("last").alias("at")).agg(
+        (-F.count(F.lit(1))).alias("change"))
+    # From here on there are a few rows per hour, however many apps there are.
+    ends = F.transform(F.sequence(F.lit(1), F.lit(window_hours)), lambda i: F.col("at") + F.make_dt_interval(hours=i))
+    windows = starts.select(F.explode(ends).alias("at")).groupBy("at").agg(F.count(F.lit(1)).alias("hours_loaded"))
+    earlier = Window.orderBy(F.unix_timestamp("at")).rangeBetween(Window.unboundedPreceding, -1)
+    return (starts.unionByName(stops).unionByName(windows, allowMissingColumns=True)
+            .withColumn("games", F.sum("change").over(earlier)).where("hours_loaded is not null")
+            .select(F.col("at").alias("window_end"), "hours_loaded", F.coalesce("games", F.lit(0)).alias("games"))
             .withColumn("passed", F.col("hours_loaded") >= min_hours)
             .withColumn("window_date", F.to_date("window_end")))
 

@@ -1,6 +1,6 @@
 """Incremental file loads and the reading stream: reruns, late files, new columns, restarts."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -78,3 +78,18 @@ def test_coverage_windows_without_rows_are_zero(spark):
     got = {r.window_end.hour: (r.hours_loaded, r.games, r.passed)
            for r in coverage_over(spark, windows, datetime(2025, 6, 2, 4), datetime(2025, 6, 2, 8)).collect()}
     assert got == {4: (0, 0, False), 5: (0, 0, False), 6: (1, 2, False), 7: (2, 2, False), 8: (2, 2, False)}
+
+
+def test_coverage_matches_counting_each_window(spark):
+    import random
+    from gamepulse.streaming.readings import trailing_coverage
+
+    dice, start = random.Random(5), datetime(2025, 6, 1)
+    rows = {(app, dice.choice([0, 3, 24, 25, 48, 49, 50, 73, 120, 121])) for app in range(12) for _ in range(4)}
+    hourly = spark.createDataFrame([(app, start + timedelta(hours=h)) for app, h in rows], "appid long, measured_at_hour timestamp")
+    expected = {}
+    for end in range(1, 146):
+        seen = [(app, h) for app, h in rows if end - 24 <= h < end]
+        if seen:
+            expected[start + timedelta(hours=end)] = len({h for _, h in seen}), len({app for app, _ in seen})
+    assert {r["window_end"]: (r["hours_loaded"], r["games"]) for r in trailing_coverage(hourly).collect()} == expected
