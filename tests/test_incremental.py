@@ -145,3 +145,24 @@ def test_conform_selects_casts_and_renames(spark):
     out = conform(df, [("appid", "appid", None), ("review_score", F.col("score"), "int")])
     assert out.columns == ["appid", "review_score"]
     assert out.first().review_score == 3 and dict(out.dtypes)["review_score"] == "int"
+
+
+def test_refresh_reads_older_rows_only_of_rarely_observed_apps(spark):
+    """App 1 is observed hourly for ten days, app 2 once a day: from day 8 on it needs all its earlier rows."""
+    hourly = [(1, T0 + timedelta(hours=h)) for h in range(240)]
+    rows = spark.createDataFrame(hourly + [(2, T0 + timedelta(days=d)) for d in range(10)], "appid bigint, measured_at_hour timestamp")
+    rows = rows.withColumn("measured_date", F.to_date("measured_at_hour"))
+    found = incremental._with_context(rows, (T0 + timedelta(days=8)).date())
+    assert {r.appid: r["count"] for r in found.groupBy("appid").count().collect()} == {1: 96, 2: 10}
+
+
+def test_runs_over_rows_stored_by_load_date_equal_runs_over_the_table(spark, tmp_path):
+    """A run opens only the load dates that it takes in, and the stored readings stay those of a full rebuild."""
+    bronze = _made_up_readings(spark)
+    by_date = incremental.by_load_date(bronze, str(tmp_path / "loads"))
+    late = incremental.loaded_since(by_date, T0 + timedelta(hours=50))
+    assert len(late.inputFiles()) > 0 and late.count() == 4 and incremental.LOAD_DATE not in late.columns
+    assert "PartitionFilters: [isnotnull(_load_date" in late._jdf.queryExecution().toString()
+    stored = incremental.StoredModel(spark, str(tmp_path / "stored"))
+    incremental.replay_readings(spark, by_date, stored, CUTOFFS["coarse"])
+    _same(stored.hourly_readings.read().select(*silver.HOURLY_READINGS_COLUMNS), silver.hourly_readings(bronze))
