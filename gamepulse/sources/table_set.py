@@ -99,7 +99,10 @@ class TableSet:
         if dates == [] and name in self.schemas:
             return NO_CHANGE
         schema = _widened(self.schemas.get(name), with_descriptions(content, columns or {}).schema)
-        old = self.read(name, dates) if name in self.schemas else self.spark.createDataFrame([], schema)
+        if name not in self.schemas:
+            self.schemas[name], self.descriptions[name] = schema, description
+            return self._create(name, checked_keys(content, list(keys)), list(keys), dated)
+        old = self.read(name, dates)
         missing = [f for f in schema if f.name not in old.columns]
         old = old.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing}) if missing else old
         # Compared, counted and written: kept for the update instead of being computed three times.
@@ -118,7 +121,7 @@ class TableSet:
             found = self.spark.read.parquet(differences)
             counts = found.groupBy("part", "change").count().collect()
             touched = sorted({row["part"] for row in counts}, key=str)
-            if touched or name not in self.schemas:
+            if touched:
                 self._write(name, content, touched if dated else None)
             self.schemas[name], self.descriptions[name] = schema, description or self.descriptions.get(name, "")
         finally:
@@ -126,6 +129,21 @@ class TableSet:
         total = {kind: sum(row["count"] for row in counts if row["change"] == kind) for kind in ("inserted", "changed", "removed")}
         return Change(**total, dates=touched if dated else [], keys=found)
 
+    def _create(self, name: str, content: DataFrame, keys: list[str], dated: bool) -> Change:
+        """Write a table's first rows. All of them are new, so there is nothing to compare or to keep for it."""
+        run = f"{self.run}-{uuid.uuid4().hex[:6]}"
+        target = f"{self.root}/{name}/run={run}"
+        part = F.col(PARTITION) if dated else F.lit(None).cast("date")
+        if dated:
+            content.where(part.isNotNull()).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(target)
+        else:
+            content.write.parquet(target)
+        written = self.spark.read.schema(self.schemas[name]).parquet(target)
+        counts = {row["part"]: row["count"] for row in written.groupBy(part.alias("part")).count().collect()}
+        self.parts[name] = {day: (run, count) for day, count in (counts or ({} if dated else {None: 0})).items()}
+        keyed = self.read(name).select(*keys, part.alias("part"), F.lit("inserted").alias("change"))
+        return Change(sum(counts.values()), 0, 0, sorted(counts) if dated else [], keyed)
+
     def _write(self, name: str, content: DataFrame, touched: list[date] | None) -> None:
         """Write the touched dates, or the whole undated table, into this run's folder and list them."""
         run, parts = f"{self.run}-{uuid.uuid4().hex[:6]}", self.parts.setdefault(name, {})

@@ -158,3 +158,11 @@ def test_one_writer_at_a_time(spark, tmp_path):
         dead = RunLock(spark, f"{root}-{free}")
         spark.createDataFrame([("dead", "start", datetime.now() - age)], "run_id string, event string, at timestamp").write.parquet(dead.path)
         assert (dead.holder() is None) == free
+
+
+def test_first_rows_of_a_table_are_written_without_a_comparison(spark, tmp_path):
+    store = TableSet(spark, str(tmp_path / "first"))
+    rows = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "k int, d string").select("k", F.to_date("d").alias("measured_date"))
+    change = store.update("t", rows, ["k"], [])
+    assert (change.inserted, len(change.dates), change.keys.where("change = 'inserted'").count(), store.rows("t")) == (2, 2, 2, 2)
+    assert not (tmp_path / "first" / "_changes").exists()
