@@ -60,14 +60,14 @@ def snapshot(history: DataFrame | None, current: DataFrame, key: str, tracked: S
     has_old = F.col(f"_o.{key}").isNotNull()
     has_new = F.col(f"_n.{key}").isNotNull()
     unchanged = has_old & has_new & _same(tracked)
-    # Open versions that stay open, and open versions closed now.
-    kept = joined.where(unchanged).select("_o.*")
-    ended = (joined.where(has_old & ~unchanged).select("_o.*")
-                   .withColumn("valid_to", at))
-    # New versions: keys that are new or changed.
-    started = open_versions(joined.where(has_new & ~unchanged).select("_n.*"), key, at)
-    return (closed.select(*ordered).unionByName(kept.select(*ordered))
-                  .unionByName(ended.select(*ordered)).unionByName(started.select(*ordered)))
+    # From one pass: the open version, closed now unless it goes on, and the new version of a new or changed key.
+    none = F.lit(None).cast("timestamp")
+    old = F.struct(*[F.col(f"_o.{c}").alias(c) for c in [*values, *VERSION_COLUMNS[:-1]]],
+                   F.when(~unchanged, at).alias("valid_to"))
+    new = F.struct(*[F.col(f"_n.{c}").alias(c) for c in values], surrogate_key(F.col(f"_n.{key}"), at).alias("scd_id"),
+                   at.alias("updated_at"), at.alias("valid_from"), none.alias("valid_to"))
+    now = joined.select(F.inline(F.array_compact(F.array(F.when(has_old, old), F.when(has_new & ~unchanged, new)))))
+    return closed.select(*ordered).unionByName(now.select(*ordered))
 
 
 def versions(states: DataFrame, key: str, at: str, tracked: Sequence[str]) -> DataFrame:

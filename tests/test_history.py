@@ -58,3 +58,13 @@ def test_versions_never_overlap(spark, tmp_path):
     for a, b in zip(rows, rows[1:]):
         assert a.valid_to == b.valid_from
     assert table.current().where(F.col("valid_to").isNull()).count() == 1
+
+
+def test_a_run_joins_the_history_once(spark):
+    """Kept, closed and new versions come from one pass over the open versions."""
+    rows = spark.createDataFrame([(1, "Good"), (2, "Bad")], "appid bigint, label string")
+    first = snapshot(None, rows, "appid", ["label"], datetime(2024, 1, 1))
+    changed = spark.createDataFrame([(1, "Good"), (3, "New")], "appid bigint, label string")
+    second = snapshot(first, changed, "appid", ["label"], datetime(2024, 1, 2))
+    assert second._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+    assert {(r.appid, r.valid_from.day, r.valid_to and r.valid_to.day) for r in second.collect()} == {(1, 1, None), (2, 1, 2), (3, 2, None)}
