@@ -88,11 +88,9 @@ def merge_batch(tables: ReadingStreamTables, batch: DataFrame, outputs=OUTPUTS)
         return []
     pool = candidates
     if tables.hourly.exists():
-        keys = candidates.select(*silver.HOURLY_READINGS_KEY).distinct()
-        prior = (tables.hourly.read().where(F.col("measured_date").isin(dates))
-                       .join(keys, silver.HOURLY_READINGS_KEY, "left_semi").select(*candidates.columns))
-        pool = candidates.unionByName(prior)
-    touched = tables.hourly.merge(silver.pick_hourly(pool), dates)
+        # A date is rewritten in full anyway, so all its stored rows compete again.
+        pool = candidates.unionByName(tables.hourly.read().where(F.col("measured_date").isin(dates)).select(*candidates.columns))
+    touched = tables.hourly.merge(silver.pick_hourly(pool), dates, replace_partitions=True)
     stored = tables.hourly.read()
     if "totals" in outputs:
         tables.totals.merge(hourly_totals(stored.where(F.col("measured_date").isin(touched))), touched,
