@@ -3,8 +3,11 @@
 import os
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from gamepulse.operators.watchlist import list_positions
 from gamepulse.plans.monitoring import bronze_row_counts
+from gamepulse.sources.bronze import read_table
 from gamepulse.sources.landing import land
 from gamepulse.sources.tables import replace_table, save_view
 from gamepulse.sources.watchlist_store import read_watchlist, write_watchlist
@@ -54,3 +57,14 @@ def test_bronze_audit_reports_missing_tables(spark, tmp_path):
     got = {r.table_name: (r.present, r.row_count) for r in bronze_row_counts(spark, str(tmp_path)).collect()}
     assert got == {"steam_player_counts": (True, 3), "steam_app_list": (False, None),
                    "steam_review_summary": (False, None), "igdb_games": (False, None)}
+
+
+def test_tables_are_scanned_in_small_tasks(spark, tmp_path):
+    """Eight files of 3 MB don't end up in one task, however few cores there are."""
+    noise = spark.range(8 * 400_000, numPartitions=8).select(F.rand(1).alias("x"))
+    noise.write.parquet(str(tmp_path / "noise.parquet"))
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert read_table(spark, str(tmp_path), "noise").rdd.getNumPartitions() >= 3
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
