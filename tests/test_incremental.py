@@ -166,3 +166,14 @@ def test_runs_over_rows_stored_by_load_date_equal_runs_over_the_table(spark, tmp
     stored = incremental.StoredModel(spark, str(tmp_path / "stored"))
     incremental.replay_readings(spark, by_date, stored, CUTOFFS["coarse"])
     _same(stored.hourly_readings.read().select(*silver.HOURLY_READINGS_COLUMNS), silver.hourly_readings(bronze))
+
+
+def test_run_opens_no_dates_loaded_after_it(spark, tmp_path):
+    """Readings stored by load date and date: a run at noon of day 3 reads neither later loads nor dates before its start."""
+    rows = spark.createDataFrame([(1, T0 + timedelta(days=d)) for d in range(6)], "appid bigint, _loaded_at timestamp")
+    stored = incremental.by_load_date(rows.withColumn("measured_date", F.to_date("_loaded_at")), str(tmp_path / "readings"), "measured_date")
+    seen = incremental.visible(stored, T0 + timedelta(days=3, hours=12)).where(F.col("measured_date") >= F.lit((T0 + timedelta(days=2)).date()))
+    assert seen.count() == 2
+    scan = seen._jdf.queryExecution().executedPlan().toString()
+    filters = scan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
+    assert "_load_date" in filters and "measured_date" in filters
