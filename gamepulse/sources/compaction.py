@@ -84,11 +84,21 @@ class CompactedTable:
             plan = f"{self.root}/_plans/{run}"
             files.write.parquet(plan)
             files = self.spark.read.schema(files.schema).parquet(plan)
-            merging = files.where("files_after < files_before").select(FILE, "offset")
+            merged_folders = files.where("files_after < files_before").select(self.part, "files_after").distinct()
+            # Merged files are numbered across folders; there is one row per folder to sum up.
+            numbered = merged_folders.withColumn(
+                "first_piece", F.sum("files_after").over(Window.orderBy(self.part)) - F.col("files_after"))
+            merging = (files.where("files_after < files_before")
+                            .join(numbered.select(F.col(self.part).alias("_folder"), "first_piece"), F.col(self.part).eqNullSafe(F.col("_folder")))
+                            .select(FILE, "offset", "first_piece"))
             if not merging.isEmpty():
                 piece = F.floor((F.col("offset") + F.col("_row_index")) / max_rows)
-                (rows.join(merging, FILE).withColumn(PIECE, piece).drop(FILE, "_row_index", "offset")
-                     .repartition(self.part, PIECE).write.partitionBy(self.part, PIECE).parquet(f"{self.root}/{run}"))
+                pieces = merged_folders.agg(F.sum("files_after")).first()[0]
+                # A task holds one merged file's rows, however many files there are.
+                (rows.join(merging, FILE).withColumn(PIECE, piece)
+                     .repartitionById(pieces, (F.col("first_piece") + F.col(PIECE)).cast("int"))
+                     .drop(FILE, "_row_index", "offset", "first_piece")
+                     .write.partitionBy(self.part, PIECE).parquet(f"{self.root}/{run}"))
                 self._publish(merging.select(F.col(FILE).alias("path")), run, run_at)
         return files.select(self.part, "row_count", "files_before", "files_after").distinct()
 

@@ -65,3 +65,17 @@ def test_stopped_run_can_be_repeated(spark, table, monkeypatch):
     assert held(table) == before
     table.compact(datetime(2025, 7, 1)).collect()
     assert held(table) == before
+
+
+def test_each_merged_file_has_a_task_of_its_own(spark, tmp_path):
+    """Tasks stay as small as one file, also where there are fewer shuffle partitions than files."""
+    source = f"{tmp_path}/many"
+    for load in range(9):
+        append(spark, source, [(k, f"game {load}", day) for k in range(4) for day in DAYS[:2]])
+    table = CompactedTable(spark, source, f"{tmp_path}/merged")
+    before = held(table)
+    table.compact(datetime(2025, 7, 1), max_rows=9).collect()
+    assert held(table) == before
+    files = table.read().inputFiles()
+    tasks = {path.rsplit("/part-", 1)[1].split("-")[0] for path in files}
+    assert len(files) == len(tasks) == 8
