@@ -135,7 +135,8 @@ class TableSet:
         target = f"{self.root}/{name}/run={run}"
         part = F.col(PARTITION) if dated else F.lit(None).cast("date")
         if dated:
-            content.where(part.isNotNull()).hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(target)
+            # The key check has just shuffled the rows: a few files more per date cost less than another shuffle.
+            content.where(part.isNotNull()).write.partitionBy(PARTITION).parquet(target)
         else:
             content.write.parquet(target)
         written = self.spark.read.schema(self.schemas[name]).parquet(target)
@@ -155,7 +156,7 @@ class TableSet:
         rows = content.where(F.col(PARTITION).isin(touched))
         counts = {row[PARTITION]: row["count"] for row in rows.groupBy(PARTITION).count().collect()}
         if counts:
-            rows.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(target)
+            rows.write.partitionBy(PARTITION).parquet(target)
         for day in touched:
             parts.pop(day, None)
             if day in counts:
