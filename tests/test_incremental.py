@@ -177,3 +177,17 @@ def test_run_opens_no_dates_loaded_after_it(spark, tmp_path):
     scan = seen._jdf.queryExecution().executedPlan().toString()
     filters = scan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
     assert "_load_date" in filters and "measured_date" in filters
+
+
+def test_merge_writes_rows_from_where_they_are(spark, tmp_path):
+    """Rows that already lie together by key are checked and written in one job, without a shuffle."""
+    table = PartitionedTable(spark, str(tmp_path / "job"), "d", ["k"])
+    rows = spark.range(100).selectExpr("id AS k", "CAST(id % 3 AS string) AS d")
+    spark.sparkContext.setJobGroup("merge-job", "merge")
+    try:
+        table.merge(rows, ["0", "1", "2"])
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("merge-job")) == 1
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert table.read().count() == 100
