@@ -68,3 +68,13 @@ def test_tables_are_scanned_in_small_tasks(spark, tmp_path):
         assert read_table(spark, str(tmp_path), "noise").rdd.getNumPartitions() >= 3
     finally:
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_shuffled_rows_are_read_in_small_tasks(spark, tmp_path):
+    """Some 30 MB of shuffled rows don't end up in one task, however few cores there are."""
+    spark.range(8 * 400_000, numPartitions=8).select(F.rand(1).alias("x")).write.parquet(str(tmp_path / "noise.parquet"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionNum", "1")
+    try:
+        assert read_table(spark, str(tmp_path), "noise").groupBy("x").count().rdd.getNumPartitions() >= 2
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionNum")
