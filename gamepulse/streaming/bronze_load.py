@@ -26,6 +26,7 @@ from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, Long
 from pyspark.sql.utils import AnalysisException
 
 from gamepulse.functions import timestamp_literal
+from gamepulse.sources.tables import unsorted_writes
 
 # Declared landing schemas: the content columns each source lands, plus the
 # landing folder's own dt and hour.
@@ -78,12 +79,14 @@ def with_lineage(df: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
 
 def drain(stream: DataFrame, target: str, checkpoint: str, partition_by: Iterable[str] = ("dt",)) -> None:
     """Append all pending rows to ``target`` and stop."""
-    query = (stream.writeStream.format("parquet")
-                   .option("checkpointLocation", checkpoint)
-                   .partitionBy(*partition_by)
-                   .trigger(availableNow=True)
-                   .start(target))
-    query.awaitTermination()
+    # A landed file has one date, so a task has as many as it reads files.
+    with unsorted_writes(stream.sparkSession):
+        query = (stream.writeStream.format("parquet")
+                       .option("checkpointLocation", checkpoint)
+                       .partitionBy(*partition_by)
+                       .trigger(availableNow=True)
+                       .start(target))
+        query.awaitTermination()
 
 
 def file_schemas(spark: SparkSession, files: list[str]) -> list[tuple[StructType, list[str]]]:

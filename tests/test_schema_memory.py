@@ -5,6 +5,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from gamepulse.streaming import bronze_load
 from gamepulse.streaming.bronze_load import SourceTypeError, ingest_all, read_bronze
@@ -62,3 +63,22 @@ def test_values_of_another_type_stop_the_load(spark, tmp_path):
     land(root, 2, [row(2, name=5)])
     with pytest.raises(SourceTypeError, match="name is bigint, not string"):
         load(spark, root)
+
+
+def test_a_load_writes_large_files_without_sorting_them(spark, tmp_path, monkeypatch):
+    root, plans, start = str(tmp_path), [], DataStreamWriter.start
+    spark.sql(f"CREATE TABLE dated (id bigint, dt date) USING parquet PARTITIONED BY (dt) LOCATION '{root}/dated'")
+    explain = "EXPLAIN INSERT INTO dated SELECT id, date_from_unix_date(id % 2) FROM range(9)"
+
+    def started(writer, *args):
+        plans.append(spark.sql(explain).first()[0])
+        return start(writer, *args)
+
+    monkeypatch.setattr(DataStreamWriter, "start", started)
+    try:
+        land(root, 1, [row(1), row(2)])
+        assert len(load(spark, root)) == 2
+        assert len(plans) == 1 and "Sort" not in plans[0]
+        assert "Sort" in spark.sql(explain).first()[0]
+    finally:
+        spark.sql("DROP TABLE dated")
