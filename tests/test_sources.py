@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.operators.watchlist import list_positions
 from gamepulse.plans.monitoring import bronze_row_counts
+from gamepulse.sources import bronze
 from gamepulse.sources.bronze import read_table
 from gamepulse.sources.landing import land
 from gamepulse.sources.tables import replace_table, save_view
@@ -78,3 +79,14 @@ def test_shuffled_rows_are_read_in_small_tasks(spark, tmp_path):
         assert read_table(spark, str(tmp_path), "noise").groupBy("x").count().rdd.getNumPartitions() >= 2
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionNum")
+
+
+def test_large_tables_are_shuffled_into_more_tasks(spark, tmp_path, monkeypatch):
+    """Tasks stay small even where the session's own number of shuffle partitions is too low for the table."""
+    monkeypatch.setattr(bronze, "SHUFFLE_BYTES", 1 << 20)
+    spark.range(8 * 400_000, numPartitions=8).select(F.rand(1).alias("x")).write.parquet(str(tmp_path / "noise.parquet"))
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        assert read_table(spark, str(tmp_path), "noise").groupBy("x").count().rdd.getNumPartitions() > own
+    finally:
+        spark.conf.unset(bronze.SHUFFLE_TASKS_CONF)
