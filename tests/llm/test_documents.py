@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -171,6 +172,17 @@ def test_language_model_reads_words_in_order(spark):
     assert all(found[i].score > found[i].base_score + 10 for i in range(160, 200))
 
 
+def test_tables_in_word_contexts_depend_on_shorter_contexts():
+    """Of two words seen equally often in a context, the one that shorter contexts expect opens more tables."""
+    words = np.array([1, 2, 3], np.uint64).view(np.float64)
+    asked = np.stack([words, [200.0, 200.0, 1.0], np.zeros(3), np.zeros(3), [0.001, 50.0, 0.001]])
+    rows = pa.table({"batch": [7], "bucket": pa.array([0], pa.int32()), "entries": [language_model._packed(asked)]})
+    answer = language_model._settle(rows, 2, 1, 1).column("entries")[1].as_py()
+    tables = language_model._unpacked(answer, np.float32).reshape(language_model.ANSWERED, -1)[1]
+    assert 1 <= tables[0] < tables[1] <= 200 and tables[2] == 1
+    assert (tables == np.rint(tables)).all()
+
+
 def test_language_model_probabilities_add_up(spark):
     learnt = [(-1, "known", True)] * 2000
     every = [" ".join(w) for n in range(8) for w in itertools.product(["known", "new"], repeat=n)]
